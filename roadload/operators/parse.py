@@ -23,20 +23,26 @@ from roadload.functions.columns import (
 from roadload.sources.schemas import FEED_SCHEMAS
 
 
-def parse_feed(lines: DataFrame, ddl: str, *, with_digest: bool = False) -> DataFrame:
+# The single day all lines are dated with when folders are pooled.
+POOLED_DAY = "1970-01-01"
+
+
+def parse_feed(lines: DataFrame, ddl: str, *, with_digest: bool = False, pool_days: bool = False) -> DataFrame:
     """Add ``date``, ``is_blank``, ``is_record``, ``well_formed`` and the record ``r``.
 
     ``r`` is null for lines that are not one JSON object. For records, a field
     that does not fit its declared type is null while the others stand, and
     ``well_formed`` is false. With ``with_digest`` a content digest of the line
-    is kept, so identical lines can later be counted once.
+    is kept, so identical lines can later be counted once. With ``pool_days``
+    every line gets the same ``date``, as if all sat in one folder.
     """
     parsed = parse_json("value", ddl)
+    day = F.lit(POOLED_DAY).cast("date") if pool_days else folder_day("path")
     cols = [
         "path",
         "line",
         "value",
-        folder_day("path").alias("date"),
+        day.alias("date"),
         parsed.alias("_p"),
     ]
     if with_digest:
@@ -123,7 +129,7 @@ def parse_sensor_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def classify_lines(lines: DataFrame, feed: str) -> DataFrame:
+def classify_lines(lines: DataFrame, feed: str, *, with_digest: bool = False) -> DataFrame:
     """Each line of a feed with the reason it is unusable, or null if it is well formed.
 
     Reasons: ``blank`` (empty or white space), ``malformed`` (not valid JSON,
@@ -131,7 +137,7 @@ def classify_lines(lines: DataFrame, feed: str) -> DataFrame:
     and ``type_mismatch`` (an object with a field that does not fit the
     declared schema). An empty object is well formed.
     """
-    p = parse_feed(lines, FEED_SCHEMAS[feed])
+    p = parse_feed(lines, FEED_SCHEMAS[feed], with_digest=with_digest)
     reason = (
         F.when(F.col("is_blank"), "blank")
         .when(F.col("well_formed"), F.lit(None).cast("string"))
@@ -141,7 +147,7 @@ def classify_lines(lines: DataFrame, feed: str) -> DataFrame:
     )
     return p.select(
         F.lit(feed).alias("feed"), "path", "line", "date", reason.alias("reason"), "value",
-        "is_record", "well_formed",
+        "is_record", "well_formed", *(["line_digest"] if with_digest else []),
     )
 
 
