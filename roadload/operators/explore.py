@@ -174,22 +174,32 @@ def daily_metric_quantiles(metrics: DataFrame) -> DataFrame:
     return groups.join(q, ["date", "metric"], "left").select("date", "metric", "n", "q1", "median", "q3", "mean")
 
 
+def _moments(x: str, y: str) -> list[Column]:
+    """Count, means, population variances and covariance: the sufficient statistics of a line fit."""
+    return [
+        F.count(F.lit(1)).alias("n"),
+        F.avg(x).alias("_mx"),
+        F.avg(y).alias("_my"),
+        F.var_pop(x).alias("_vx"),
+        F.var_pop(y).alias("_vy"),
+        F.covar_pop(x, y).alias("_cxy"),
+    ]
+
+
 def metric_pair_correlation(metrics: DataFrame, x: str = "average_GVW", y: str = "deflection_mean") -> DataFrame:
     """Pearson correlation of two metrics per day and axle class.
 
-    Null when fewer than two pairs or when either metric does not vary.
+    Null when fewer than two pairs or when either metric does not vary. The
+    coefficient is formed from the aggregated moments, guarded so that a
+    constant metric never divides by zero.
     """
     pairs = metrics.select("date", "axleCount", metric(x, "max").alias("x"), metric(y, "max").alias("y")).where(
         F.col("x").isNotNull() & F.col("y").isNotNull()
     )
-    agg = pairs.groupBy("date", "axleCount").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.corr("x", "y").alias("_r"),
-        F.var_pop("x").alias("_vx"),
-        F.var_pop("y").alias("_vy"),
-    )
+    agg = pairs.groupBy("date", "axleCount").agg(*_moments("x", "y"))
     ok = (F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
-    return agg.select("date", "axleCount", "n", F.when(ok, F.col("_r")).alias("r"))
+    r = F.col("_cxy") / F.sqrt(F.col("_vx") * F.col("_vy"))
+    return agg.select("date", "axleCount", "n", F.when(ok, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))).alias("r"))
 
 
 def deflection_by_axle_class(metrics: DataFrame) -> DataFrame:
@@ -244,21 +254,20 @@ def deepest_deflections_per_day(metrics: DataFrame, k: int = 10) -> DataFrame:
 
 
 def deflection_load_fit(metrics: DataFrame) -> DataFrame:
-    """Least-squares line of mean deflection against gross weight per axle class."""
+    """Least-squares line of mean deflection against gross weight (kg) per axle class.
+
+    ``slope = cov(x, y) / var(x)``, ``intercept = mean(y) - slope * mean(x)``
+    and ``r2 = cov^2 / (var(x) var(y))``; null where the line or the score is
+    undefined (fewer than two vehicles, or no variation).
+    """
     rows = metrics.where(F.col("average_GVW").isNotNull() & F.col("deflection_mean").isNotNull())
-    agg = rows.groupBy("axleCount").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.regr_slope("deflection_mean", "average_GVW").alias("_slope"),
-        F.regr_intercept("deflection_mean", "average_GVW").alias("_intercept"),
-        F.regr_r2("deflection_mean", "average_GVW").alias("_r2"),
-        F.var_pop("average_GVW").alias("_vx"),
-        F.var_pop("deflection_mean").alias("_vy"),
-    )
+    agg = rows.groupBy("axleCount").agg(*_moments("average_GVW", "deflection_mean"))
     fit = (F.col("n") >= 2) & (F.col("_vx") > 0)
+    slope = F.col("_cxy") / F.col("_vx")
     return agg.select(
         "axleCount",
         "n",
-        F.when(fit, F.col("_slope")).alias("slope"),
-        F.when(fit, F.col("_intercept")).alias("intercept"),
-        F.when(fit & (F.col("_vy") > 0), F.col("_r2")).alias("r2"),
+        F.when(fit, slope).alias("slope"),
+        F.when(fit, F.col("_my") - slope * F.col("_mx")).alias("intercept"),
+        F.when(fit & (F.col("_vy") > 0), F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy"))).alias("r2"),
     )
