@@ -43,7 +43,9 @@ def parse_feed(lines: DataFrame, ddl: str, *, with_digest: bool = False, pool_da
         "line",
         "value",
         day.alias("date"),
-        parsed.alias("_p"),
+        # Parsed inside a one-element generator: predicates on the record
+        # cannot be pushed below it, so each line is parsed exactly once.
+        F.explode_outer(F.array(parsed)).alias("_p"),
     ]
     if with_digest:
         cols.append(digest("value").alias("line_digest"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadload.sources.schemas import STAGED_SENSOR_COLUMNS, STAGED_VEHICLE_COLUMNS
@@ -53,15 +53,19 @@ def validate_vehicles(
     """Keep the staged rows of fully measured vehicles, columns unchanged.
 
     A vehicle-day-class is kept whole when it has exactly
-    ``records_per_axle * axleCount`` rows. The per-group counts are
-    aggregated partially before their shuffle; the staged rows then meet the
-    (much smaller) set of valid groups in a semi join, which adaptive
-    execution may broadcast or split by skew at run time.
+    ``records_per_axle * axleCount`` rows; all classes are judged in one
+    pass. The count is a window over ``(date, bvrId, axleCount)``, so the
+    staged rows are read once (no self-join) and shuffled once; rows without
+    an id or outside the judged classes are dropped before that shuffle. A
+    window group is one vehicle's rows of one day, which stays small.
     """
-    valid = vehicle_completeness(staged, axle_counts=axle_counts, records_per_axle=records_per_axle).where(
-        "valid_vehicle_record"
-    ).select(*GROUP)
-    return staged.join(valid, list(GROUP), "left_semi").select(*STAGED_VEHICLE_COLUMNS)
+    candidates = staged.where(F.col("bvrId").isNotNull() & F.col("axleCount").isin(list(axle_counts)))
+    n = F.count(F.lit(1)).over(Window.partitionBy(*GROUP))
+    return (
+        candidates.withColumn("_n", n)
+        .where(F.col("_n") == F.col("axleCount") * F.lit(records_per_axle))
+        .select(*STAGED_VEHICLE_COLUMNS)
+    )
 
 
 def dip_passes(threshold: float = DEFLECTION_THRESHOLD, wheel_counts: Sequence[int] = WHEEL_COUNTS) -> Column:
