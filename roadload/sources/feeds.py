@@ -29,13 +29,32 @@ def read_feed_table(spark: SparkSession, tables_dir: str, feed: str) -> DataFram
     return read_table(spark, tables_dir, f"{feed}_feed").select("path", "line", "value")
 
 
+def split_file_lines(files: DataFrame, *, path_prefix: str | None = None) -> DataFrame:
+    """Whole files ``(path, value)`` to lines ``(path, line, value)``, 1-based.
+
+    A final newline ends the last line rather than starting an empty one, and
+    an empty file has no lines. ``path`` is made relative to ``path_prefix``.
+    """
+    if path_prefix is not None:
+        prefix = path_prefix.rstrip("/") + "/"
+        files = files.withColumn(
+            "path",
+            F.when(F.col("path").startswith(prefix), F.substring("path", len(prefix) + 1, 1 << 30)).otherwise(
+                F.col("path")
+            ),
+        )
+    body = F.regexp_replace("value", r"\n$", "")
+    parts = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n"))
+    lines = files.select("path", F.posexplode(parts).alias("pos", "value"))
+    return lines.select("path", (F.col("pos") + 1).cast("bigint").alias("line"), "value")
+
+
 def read_feed_text(spark: SparkSession, root: str, *, path_prefix: str | None = None) -> DataFrame:
     """Landed feed files under ``root`` as lines ``(path, line, value)``.
 
     Every file below ``root`` is read, whatever its suffix; Spark skips names
     starting with ``.`` or ``_``. Each file is one task (feed files hold up to
     about a thousand lines), split on ``\\n`` so that line numbers are exact.
-    ``path`` is the file path relative to ``path_prefix`` when given.
     """
     files = (
         spark.read.option("recursiveFileLookup", "true")
@@ -43,20 +62,7 @@ def read_feed_text(spark: SparkSession, root: str, *, path_prefix: str | None =
         .text(root)
         .select(F.col("_metadata.file_path").alias("path"), "value")
     )
-    if path_prefix is not None:
-        prefix = path_prefix.rstrip("/") + "/"
-        files = files.withColumn(
-            "path",
-            F.when(F.col("path").startswith(prefix), F.expr(f"substring(path, {len(prefix) + 1})")).otherwise(
-                F.col("path")
-            ),
-        )
-    # A final newline ends the last line rather than starting an empty one.
-    # An empty file has no lines at all.
-    body = F.regexp_replace("value", r"\n$", "")
-    parts = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n"))
-    lines = files.select("path", F.posexplode(parts).alias("pos", "value"))
-    return lines.select("path", (F.col("pos") + 1).cast("bigint").alias("line"), "value").to(FEED_LINES)
+    return split_file_lines(files, path_prefix=path_prefix).to(FEED_LINES)
 
 
 def scan_day_files(lines: DataFrame, feed: str, day: str) -> DataFrame:
