@@ -81,33 +81,43 @@ def dedup_sensor_waveforms(flat: DataFrame, key: Sequence[str] = SENSOR_KEY) ->
     return keep_lowest(flat, key, order, STAGED_SENSOR_COLUMNS)
 
 
-def stage_vehicles(
-    lines: DataFrame, *, key: Sequence[str] = VEHICLE_KEY, keep_empty: bool = False, pool_days: bool = False
-) -> DataFrame:
-    """Raw vehicle lines to staged tyre-patch rows, per day folder.
+def stage_vehicle_records(records: DataFrame, *, key: Sequence[str] = VEHICLE_KEY, keep_empty: bool = False) -> DataFrame:
+    """Parsed vehicle records (``parse_feed`` with ``VEHICLE_STAGE_DDL``) to staged rows.
 
     Only the first temperature sensor is exploded: the kept row always comes
     from the lowest sensor position, so the full sensor cross product would be
-    thrown away by the deduplication. ``pool_days`` ignores the folders.
+    thrown away by the deduplication.
     """
-    records = parse_feed(lines, VEHICLE_STAGE_DDL, pool_days=pool_days)
     flat = flatten_vehicle_patches(records, first_sensor_only=True, keep_empty=keep_empty)
     return dedup_vehicle_patches(flat, key)
 
 
-def stage_sensors(
-    lines: DataFrame, *, key: Sequence[str] = SENSOR_KEY, keep_empty: bool = False, pool_days: bool = False
+def stage_vehicles(
+    lines: DataFrame, *, key: Sequence[str] = VEHICLE_KEY, keep_empty: bool = False, pool_days: bool = False
 ) -> DataFrame:
-    """Raw sensor lines to staged waveform rows with extrema, per day folder.
+    """Raw vehicle lines to staged tyre-patch rows, per day folder (``pool_days`` ignores the folders)."""
+    records = parse_feed(lines, VEHICLE_STAGE_DDL, pool_days=pool_days)
+    return stage_vehicle_records(records, key=key, keep_empty=keep_empty)
+
+
+def stage_sensor_records(records: DataFrame, *, key: Sequence[str] = SENSOR_KEY, keep_empty: bool = False) -> DataFrame:
+    """Parsed sensor records (``parse_feed`` with ``SENSOR_STAGE_DDL``) to staged waveform rows.
 
     Only the first notification is exploded, for the same reason as the first
     temperature sensor in vehicle staging.
     """
-    records = parse_feed(lines, SENSOR_STAGE_DDL, pool_days=pool_days)
     flat = flatten_sensor_deflections(records, first_notification_only=True, keep_empty=keep_empty)
     return dedup_sensor_waveforms(flat, key)
 
 
+def stage_sensors(
+    lines: DataFrame, *, key: Sequence[str] = SENSOR_KEY, keep_empty: bool = False, pool_days: bool = False
+) -> DataFrame:
+    """Raw sensor lines to staged waveform rows with extrema, per day folder."""
+    records = parse_feed(lines, SENSOR_STAGE_DDL, pool_days=pool_days)
+    return stage_sensor_records(records, key=key, keep_empty=keep_empty)
+
+
 def distinct_line_rows(rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
     """Rows of identical lines of one day counted once.
 

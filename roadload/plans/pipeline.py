@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,9 +98,12 @@ def run_days(
     days = sorted({str(d) for d in days})
     v_lines = select_days(vehicle_lines, "vehicle", days)
     s_lines = select_days(sensor_lines, "sensor", days)
+    # Parsed once, used by staging and by the line and flat-row counts.
+    v_rec = parse.parse_feed(v_lines, VEHICLE_STAGE_DDL).persist(StorageLevel.MEMORY_AND_DISK)
+    s_rec = parse.parse_feed(s_lines, SENSOR_STAGE_DDL).persist(StorageLevel.MEMORY_AND_DISK)
 
-    warehouse.replace("staged_vehicles", staging.stage_vehicles(v_lines), days)
-    warehouse.replace("staged_sensors", staging.stage_sensors(s_lines), days)
+    warehouse.replace("staged_vehicles", staging.stage_vehicle_records(v_rec), days)
+    warehouse.replace("staged_sensors", staging.stage_sensor_records(s_rec), days)
     staged_v = warehouse.read("staged_vehicles", days)
     staged_s = warehouse.read("staged_sensors", days)
 
@@ -111,14 +115,12 @@ def run_days(
     warehouse.replace("summary", summary.summarize_vehicles(valid_v, valid_s), days)
     warehouse.replace("vehicle_metrics", summary.vehicle_metrics(valid_v, valid_s), days)
 
-    v_rec = parse.parse_feed(v_lines, VEHICLE_STAGE_DDL)
-    s_rec = parse.parse_feed(s_lines, SENSOR_STAGE_DDL)
     counts = {
-        "vehicle_lines": monitoring.count_by_day(v_lines.select(folder_day("path").alias("date"))),
+        "vehicle_lines": monitoring.count_by_day(v_rec),
         "vehicle_flat": monitoring.flat_vehicle_count(v_rec),
         "vehicle_staged": monitoring.count_by_day(staged_v),
         "vehicle_valid": monitoring.count_by_day(valid_v),
-        "sensor_lines": monitoring.count_by_day(s_lines.select(folder_day("path").alias("date"))),
+        "sensor_lines": monitoring.count_by_day(s_rec),
         "sensor_flat": monitoring.flat_sensor_count(s_rec),
         "sensor_staged": monitoring.count_by_day(staged_s),
         "sensor_valid": monitoring.count_by_day(valid_s),
@@ -127,6 +129,8 @@ def run_days(
     }
     day_rows = spark.createDataFrame([(dt.date.fromisoformat(d),) for d in days], "date DATE")
     warehouse.replace("stage_row_counts", monitoring.stage_row_counts(counts, day_rows), days)
+    v_rec.unpersist()
+    s_rec.unpersist()
     return warehouse.read("summary", days)
 
 

@@ -83,8 +83,11 @@ def replace_partitions(
         return
     run = uuid.uuid4().hex[:12]
     pending = f"{table}/_pending/{run}"
+    # Rebalance on the folder columns: about one file per folder, with
+    # adaptive execution splitting any folder that is too large for one task.
     (
         df.where(F.col(column).cast("string").isin(values))
+        .hint("rebalance", column, *partition_cols)
         .write.mode("errorifexists")
         .partitionBy(column, *partition_cols)
         .parquet(pending)

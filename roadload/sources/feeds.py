@@ -22,11 +22,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_feed_table(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
-    """The tabulated lines of one feed (``vehicle``, ``sensor`` or ``force``)."""
+def read_feed_table(spark: SparkSession, tables_dir: str, feed: str, *, min_partitions: int | None = None) -> DataFrame:
+    """The tabulated lines of one feed (``vehicle``, ``sensor`` or ``force``).
+
+    Parsing JSON is the heaviest step of every job, and it runs in the scan's
+    tasks. A feed table stored as a few large row groups would give only a
+    few such tasks, so when the scan has fewer partitions than
+    ``min_partitions`` (default: the cluster's default parallelism) the lines
+    are spread round-robin first. A large table already has many splits and
+    is read as it is, without that shuffle.
+    """
     if feed not in FEEDS:
         raise ValueError(f"unknown feed {feed!r}; expected one of {FEEDS}")
-    return read_table(spark, tables_dir, f"{feed}_feed").select("path", "line", "value")
+    lines = read_table(spark, tables_dir, f"{feed}_feed").select("path", "line", "value")
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < wanted:
+        lines = lines.repartition(wanted)
+    return lines
 
 
 def split_file_lines(files: DataFrame, *, path_prefix: str | None = None) -> DataFrame:
