@@ -296,3 +296,224 @@ def late_arrivals(feeds):
             if ev is not None and p["date"] is not None and ev < p["date"]:
                 out.add((feed, p["path"], p["line"], p["date"], p["rec"]["bvrId"], ev, (p["date"] - ev).days))
     return out
+
+
+FORCE = {"id": S, "metrologicalId": S, "vehicleAxles": [{"wheels": [{"patchClusters": [
+    {"forceRecords": [{"area": D, "serialNumber": S}]}]}]}]}
+
+
+def hourly_lane_flow(rows):
+    first = {}
+    for p in parse(rows, VEHICLE):
+        r = p["rec"]
+        if not p["well_formed"] or r["bvrId"] is None or iso_date(r["startTime"]) is None:
+            continue
+        if r["bvrId"] not in first or (p["path"], p["line"]) < first[r["bvrId"]][0]:
+            first[r["bvrId"]] = ((p["path"], p["line"]), r)
+    groups = {}
+    for _, r in first.values():
+        hour = dt.datetime.fromisoformat(r["startTime"][:13] + ":00:00")
+        groups.setdefault((r["laneId"], hour), []).append(g(r, "speed", "value"))
+    return {k: (len(v), mean([x for x in v if x is not None]) * 3.6 if any(x is not None for x in v) else None)
+            for k, v in groups.items()}
+
+
+def unmatched(vrows, srows):
+    sides = {}
+    for side, rows, schema in (("vehicle", vrows, VEHICLE), ("sensor", srows, SENSOR)):
+        for p in parse(rows, schema):
+            if p["well_formed"] and p["rec"]["bvrId"] is not None:
+                sides.setdefault((p["date"], p["rec"]["bvrId"]), set()).add(side)
+    return {(d, b, f"{next(iter(s))}_only") for (d, b), s in sides.items() if len(s) == 1}
+
+
+def duplicates(feeds):
+    out = {}
+    for feed, (rows, schema) in feeds.items():
+        ids = {}
+        for p in parse(rows, schema):
+            if not p["well_formed"]:
+                continue
+            i = p["rec"]["id"] if feed == "force" else p["rec"]["bvrId"]
+            if i is not None:
+                ids.setdefault(i, []).append(p)
+        for i, ps in ids.items():
+            if len(ps) > 1:
+                out[(feed, i)] = (len(ps), len({p["value"] for p in ps}), len({p["date"] for p in ps}))
+    return out
+
+
+def file_quality(files, feeds):
+    stats = {}
+    for feed, (rows, schema) in feeds.items():
+        parsed = parse(rows, schema)
+        seen = {}
+        for p in sorted(parsed, key=lambda p: (p["path"], p["line"])):
+            st = stats.setdefault(p["path"], [0, 0, 0, 0, 0, 0])
+            st[0] += 1
+            if p["value"].strip() == "":
+                st[1] += 1
+            elif not p["well_formed"]:
+                st[2] += 1
+            if p["well_formed"]:
+                st[3] += 1
+            k = (p["date"], p["value"])
+            if k in seen:
+                st[4] += 1
+            seen[k] = True
+            st[5] += len(p["value"].encode("utf-8")) + 1
+    out = {}
+    for path, feed, size, landed in files:
+        m = DAY.search(path)
+        date = dt.date.fromisoformat(m.group(1)) if m else None
+        st = stats.get(path, [0, 0, 0, 0, 0, 0])
+        limit = dt.datetime.combine(date, dt.time(), tzinfo=dt.timezone.utc) + dt.timedelta(hours=30)
+        out[path] = (feed, date, st[0], st[1], st[2], st[3], st[4], size == st[5], landed > limit)
+    return out
+
+
+def _distinct_lines(parsed):
+    seen = set()
+    for p in parsed:
+        k = (p["date"], p["value"])
+        if k in seen:
+            continue
+        seen.add(k)
+        yield p
+
+
+def notification_counts(rows):
+    groups = {}
+    for p in _distinct_lines(parse(rows, SENSOR)):
+        if not p["is_record"]:
+            continue
+        for n in p["rec"]["notifications"] or []:
+            t = g(n, "notificationType")
+            t = None if t is None else t.strip().upper()
+            k = (p["date"], t, g(n, "title"))
+            e = groups.setdefault(k, [0, set()])
+            e[0] += 1
+            e[1].add(p["value"])
+    return {k: (v[0], len(v[1])) for k, v in groups.items()}
+
+
+def temperature_sensor_daily(rows):
+    groups = {}
+    for p in _distinct_lines(parse(rows, VEHICLE)):
+        if not p["well_formed"]:
+            continue
+        for t in p["rec"]["temperatureRecordIds"] or []:
+            k = (p["date"], p["rec"]["metrologicalId"], g(t, "serialNumber"))
+            e = groups.setdefault(k, [0, []])
+            vals = g(t, "stripesTemperature")
+            if vals is not None:
+                e[0] += 1
+                e[1] += [x for x in vals if x is not None]
+    return {k: (v[0], len(v[1]), mean(v[1]) if v[1] else None, min(v[1]) if v[1] else None, max(v[1]) if v[1] else None)
+            for k, v in groups.items()}
+
+
+def waveforms(rows):
+    for p in parse(rows, SENSOR):
+        if not p["is_record"]:
+            continue
+        for a_pos, a in enumerate(p["rec"]["vehicleAxles"] or []):
+            wheels = g(a, "wheels")
+            for w_pos, w in enumerate(wheels or []):
+                clusters = g(w, "patchClusters")
+                for c_pos, c in enumerate(clusters or []):
+                    for h_pos, h in enumerate(g(c, "deflectionResult", "cummulativeDeflection") or []):
+                        data = g(h, "data")
+                        vals = [x for x in (data or []) if x is not None]
+                        yield p, (a_pos, w_pos, c_pos, h_pos), {
+                            "serialNumber": g(h, "serialNr"), "channelNumber": g(h, "channelNr"),
+                            "def_neg": min(vals) if vals else None, "def_pos": max(vals) if vals else None,
+                            "n_samples": None if data is None else len(data), "n_valid": len(vals),
+                            "num_axles": None if wheels is None else len(wheels),
+                            "num_patch_clusters": None if clusters is None else len(clusters),
+                        }
+
+
+def deflection_sensor_health(rows):
+    seen, groups = set(), {}
+    for p, pos, w in waveforms(rows):
+        k = (p["date"], p["value"], pos)
+        if k in seen:
+            continue
+        seen.add(k)
+        groups.setdefault((p["date"], w["serialNumber"]), []).append(w)
+    out = {}
+    for k, ws in groups.items():
+        negs = [w["def_neg"] for w in ws if w["def_neg"] is not None]
+        out[k] = (len(ws), sum(w["def_neg"] is None for w in ws), sum(w["def_neg"] is not None and w["def_neg"] < -0.02 for w in ws),
+                  mean(negs) if negs else None, len({w["channelNumber"] for w in ws if w["channelNumber"] is not None}))
+    return out
+
+
+def force_records(rows):
+    out = []
+    for p in _distinct_lines(parse(rows, FORCE)):
+        if not p["is_record"]:
+            continue
+        for a_pos, a in enumerate(p["rec"]["vehicleAxles"] or []):
+            for w_pos, w in enumerate(g(a, "wheels") or []):
+                for c_pos, c in enumerate(g(w, "patchClusters") or []):
+                    for f_pos, f in enumerate(g(c, "forceRecords") or []):
+                        out.append((p["date"], p["rec"]["id"], a_pos, w_pos, c_pos, f_pos, g(f, "area"), g(f, "serialNumber")))
+    return out
+
+
+def axle_agreement(vrows, srows):
+    def firsts(rows, schema):
+        best = {}
+        for p in parse(rows, schema):
+            if p["well_formed"] and p["rec"]["bvrId"] is not None:
+                k = (p["date"], p["rec"]["bvrId"])
+                if k not in best or (p["path"], p["line"]) < best[k][0]:
+                    best[k] = ((p["path"], p["line"]), p["rec"])
+        return {k: v[1] for k, v in best.items()}
+
+    def wheel_counts(axles):
+        return [None if g(a, "wheels") is None else len(a["wheels"]) for a in axles]
+
+    v, s = firsts(vrows, VEHICLE), firsts(srows, SENSOR)
+    out = {}
+    for k in v.keys() & s.keys():
+        va, sa = v[k]["axles"], s[k]["vehicleAxles"]
+        listed = None if va is None else len(va)
+        sens = None if sa is None else len(sa)
+        agree = (listed is not None and sens == listed and None not in wheel_counts(va)
+                 and wheel_counts(va) == wheel_counts(sa))
+        out[k] = (v[k]["axleCount"], listed, sens, agree)
+    return out
+
+
+def clusters(rows):
+    out = []
+    for p in _distinct_lines(parse(rows, SENSOR)):
+        if not p["is_record"]:
+            continue
+        for a_pos, a in enumerate(p["rec"]["vehicleAxles"] or []):
+            wheels = g(a, "wheels")
+            for w_pos, w in enumerate(wheels or []):
+                cl = g(w, "patchClusters")
+                for c_pos, c in enumerate(cl or []):
+                    chans = g(c, "deflectionResult", "cummulativeDeflection") or []
+                    vals = [x for h in chans for x in (g(h, "data") or []) if x is not None]
+                    out.append((p["date"], p["rec"]["bvrId"], a_pos, w_pos, c_pos, len(wheels), len(cl),
+                                [g(h, "serialNr") for h in chans], [g(h, "channelNr") for h in chans],
+                                max(vals) if vals else None, min(vals) if vals else None, len(vals)))
+    return out
+
+
+def completeness(staged):
+    groups = {}
+    for r in staged:
+        if r["bvrId"] is not None:
+            k = (r["date"], r["bvrId"], r["axleCount"])
+            groups[k] = groups.get(k, 0) + 1
+    out = {}
+    for (d, b, a), n in groups.items():
+        exp = None if a is None else 4 * a
+        out[(d, b, a)] = (exp, n, a is not None and 1 <= a <= 6 and n == exp)
+    return out
