@@ -51,6 +51,25 @@ def filter_axle_choice(df: DataFrame, axle_count: int | str = "All") -> DataFram
     return df.where(F.col("axleCount") == F.lit(int(axle_count)))
 
 
+def select_metric_pair(df: DataFrame, x: str, y: str, basis: str = "max") -> DataFrame:
+    """Two metrics (possibly the same one) as ``x`` and ``y``, with the vehicle's keys."""
+    return df.select("date", "bvrId", "axleCount", metric(x, basis).alias("x"), metric(y, basis).alias("y"))
+
+
+def filter_metric_range(df: DataFrame, name: str, lo: float | None, hi: float | None, basis: str = "mean") -> DataFrame:
+    """Rows whose metric lies in ``[lo, hi]`` (bounds included; ``None`` leaves a side open).
+
+    A null metric never passes.
+    """
+    f = metric(name, basis)
+    cond = f.isNotNull()
+    if lo is not None:
+        cond = cond & (f >= F.lit(float(lo)))
+    if hi is not None:
+        cond = cond & (f <= F.lit(float(hi)))
+    return df.where(cond)
+
+
 def metric_scatter(
     metrics: DataFrame,
     day: str,
@@ -60,7 +79,7 @@ def metric_scatter(
 ) -> DataFrame:
     """One day's points for two metrics, with the size of the selection on every row."""
     sel = filter_axle_choice(metrics.where(F.col("date") == F.lit(day).cast("date")), axle_count)
-    pts = sel.select("date", "bvrId", "axleCount", metric(x, "max").alias("x"), metric(y, "max").alias("y"))
+    pts = select_metric_pair(sel, x, y, "max")
     size = sel.groupBy("date").agg(F.count(F.lit(1)).alias("n_selected"))
     return pts.join(size, "date").select("bvrId", "axleCount", "x", "y", "n_selected")
 
@@ -146,13 +165,7 @@ def metric_distribution(
     Bounds are inclusive; ``None`` leaves a side open. A null filter value
     drops the row. ``n_selected`` is the number of kept rows over all days.
     """
-    f = metric(filter_metric, "mean")
-    cond = f.isNotNull()
-    if lo is not None:
-        cond = cond & (f >= F.lit(float(lo)))
-    if hi is not None:
-        cond = cond & (f <= F.lit(float(hi)))
-    kept = filter_axle_choice(metrics, axle_count).where(cond)
+    kept = filter_metric_range(filter_axle_choice(metrics, axle_count), filter_metric, lo, hi)
     vals = kept.select("date", metric(metric_name, "mean").alias("v"))
     stats = box_stats(vals, ["date"])
     per_day = kept.groupBy("date").agg(F.count(F.lit(1)).alias("_rows"))

@@ -81,7 +81,8 @@ class Warehouse:
 
     def replace(self, table: str, df: DataFrame, days: Iterable[str]) -> None:
         schema, parts = TABLES[table]
-        replace_days(df.select(*schema.fieldNames()), self.path(table), days, parts)
+        order = ("bvrId",) if "bvrId" in schema.fieldNames() else ()
+        replace_days(df.select(*schema.fieldNames()), self.path(table), days, parts, order)
 
 
 def run_days(

@@ -70,6 +70,7 @@ def replace_partitions(
     column: str,
     values: Iterable,
     partition_cols: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
 ) -> None:
     """Replace the ``column=<value>`` folders of ``table`` for the given values with ``df``'s rows.
 
@@ -85,9 +86,12 @@ def replace_partitions(
     pending = f"{table}/_pending/{run}"
     # Rebalance on the folder columns: about one file per folder, with
     # adaptive execution splitting any folder that is too large for one task.
+    # Rows are sorted by ``sort_by`` inside each file (vehicle order), which
+    # keeps Parquet min/max statistics tight for lookups by those columns.
     (
         df.where(F.col(column).cast("string").isin(values))
         .hint("rebalance", column, *partition_cols)
+        .sortWithinPartitions(column, *partition_cols, *sort_by)
         .write.mode("errorifexists")
         .partitionBy(column, *partition_cols)
         .parquet(pending)
@@ -104,9 +108,21 @@ def replace_partitions(
             fs.mkdirs(p)
 
 
-def replace_days(df: DataFrame, table: str, days: Iterable, partition_cols: Sequence[str] = ()) -> None:
+def replace_days(
+    df: DataFrame, table: str, days: Iterable, partition_cols: Sequence[str] = (), sort_by: Sequence[str] = ()
+) -> None:
     """Replace whole days (``date=<day>`` folders) of ``table`` with ``df``'s rows of those days."""
-    replace_partitions(df, table, "date", days, partition_cols)
+    replace_partitions(df, table, "date", days, partition_cols, sort_by)
+
+
+def append_rows(df: DataFrame, table: str, partition_cols: Sequence[str] = ()) -> None:
+    """Append rows to a table, partitioned by ``partition_cols``.
+
+    Appending does not replace anything: running the same day twice doubles
+    its rows, which makes complete vehicles fail validation. It is meant for
+    tables that are only ever added to, such as quarantined lines or logs.
+    """
+    df.hint("rebalance", *partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(table)
 
 
 def read_days(

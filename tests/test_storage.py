@@ -94,3 +94,21 @@ def test_merge_inserts_updates_and_deletes(spark, scratch):
     assert (stats[0].updated, stats[0].deleted, stats[0].inserted) == (1, 1, 0)
     got = wh.read("summary").collect()
     assert [(r.bvrId, r.average_speed) for r in got] == [("B", 108.0)]
+
+
+def test_sql_over_views_binds_parameters(spark):
+    from roadload.plans.sql import sql_over_views
+
+    df = staged_sensor_rows(spark, "2031-05-05", ["007", "008"])
+    out = sql_over_views(spark, {"staged": df}, "SELECT serialNumber FROM staged WHERE def_neg < :t AND serialNumber = :s",
+                         t=-0.02, s="008")
+    assert [r.serialNumber for r in out.collect()] == ["008"]
+
+
+def test_append_adds_rows(spark, scratch):
+    from roadload.plans.storage import append_rows
+
+    table = f"{scratch}/log"
+    append_rows(staged_sensor_rows(spark, "2031-05-05", ["007"]), table, ["date"])
+    append_rows(staged_sensor_rows(spark, "2031-05-05", ["007"]), table, ["date"])
+    assert read_days(spark, table, STAGED_SENSORS).count() == 2
