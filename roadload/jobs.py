@@ -400,17 +400,15 @@ def _warehouse(spark: SparkSession, name: str) -> pipeline.Warehouse:
 def daily_vehicle_summary(spark: SparkSession, tables_dir: str, day: str = FIRST_DAY) -> DataFrame:
     """Run one day from both raw feeds through staging, validation and summary, storing every table."""
     wh = _warehouse(spark, "daily")
-    return pipeline.daily_vehicle_summary(
-        spark, _feed(spark, tables_dir, "vehicle"), _feed(spark, tables_dir, "sensor"), day, wh
-    )
+    v, s, f = (_feed(spark, tables_dir, x) for x in ("vehicle", "sensor", "force"))
+    return pipeline.run_days(spark, v, s, [day], wh, force_lines=f)
 
 
 def backfill_days(spark: SparkSession, tables_dir: str, start: str = FIRST_DAY, end: str = LAST_DAY) -> DataFrame:
     """Reprocess a range of days, each from its own folders, and return their summaries."""
     wh = _warehouse(spark, "backfill")
-    return pipeline.backfill_days(
-        spark, _feed(spark, tables_dir, "vehicle"), _feed(spark, tables_dir, "sensor"), start, end, wh
-    )
+    v, s, f = (_feed(spark, tables_dir, x) for x in ("vehicle", "sensor", "force"))
+    return pipeline.run_days(spark, v, s, pipeline.day_range(start, end), wh, force_lines=f)
 
 
 def upsert_vehicle_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -131,24 +131,28 @@ def parse_sensor_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def classify_lines(lines: DataFrame, feed: str, *, with_digest: bool = False) -> DataFrame:
-    """Each line of a feed with the reason it is unusable, or null if it is well formed.
+def line_reason() -> "F.Column":
+    """Why a parsed line is unusable, or null when it is a well-formed record.
 
-    Reasons: ``blank`` (empty or white space), ``malformed`` (not valid JSON,
-    such as a cut-short line), ``not_object`` (valid JSON but not an object)
-    and ``type_mismatch`` (an object with a field that does not fit the
-    declared schema). An empty object is well formed.
+    ``blank`` (empty or white space), ``malformed`` (not valid JSON, such as a
+    cut-short line), ``not_object`` (valid JSON but not an object) or
+    ``type_mismatch`` (an object with a field that does not fit the declared
+    schema). An empty object is well formed.
     """
-    p = parse_feed(lines, FEED_SCHEMAS[feed], with_digest=with_digest)
-    reason = (
+    return (
         F.when(F.col("is_blank"), "blank")
         .when(F.col("well_formed"), F.lit(None).cast("string"))
         .when(F.col("is_record"), "type_mismatch")
         .when(F.try_parse_json("value").isNull(), "malformed")
         .otherwise("not_object")
     )
+
+
+def classify_lines(lines: DataFrame, feed: str, *, with_digest: bool = False) -> DataFrame:
+    """Each line of a feed with the reason it is unusable (null if well formed)."""
+    p = parse_feed(lines, FEED_SCHEMAS[feed], with_digest=with_digest)
     return p.select(
-        F.lit(feed).alias("feed"), "path", "line", "date", reason.alias("reason"), "value",
+        F.lit(feed).alias("feed"), "path", "line", "date", line_reason().alias("reason"), "value",
         "is_record", "well_formed", *(["line_digest"] if with_digest else []),
     )
 

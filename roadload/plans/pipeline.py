@@ -20,16 +20,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadload.functions.columns import folder_day
+from roadload.functions.columns import digest, folder_day
 from roadload.operators import monitoring, parse, quality, staging, summary
+from roadload.operators.flatten import flatten_force_records
 from roadload.plans.storage import read_days, replace_days
 from roadload.sources.schemas import (
+    FEED_SCHEMAS,
     METRICS,
-    SENSOR_STAGE_DDL,
+    STAGED_FORCES,
     STAGED_SENSORS,
     STAGED_VEHICLES,
     SUMMARY,
-    VEHICLE_STAGE_DDL,
+)
+
+QUARANTINE = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("feed", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("line", T.LongType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("value", T.StringType()),
+    ]
 )
 
 STAGE_COUNTS = T.StructType(
@@ -49,6 +61,8 @@ TABLES = {
     "summary": (SUMMARY, ()),
     "vehicle_metrics": (METRICS, ()),
     "stage_row_counts": (STAGE_COUNTS, ()),
+    "staged_forces": (STAGED_FORCES, ()),
+    "quarantine": (QUARANTINE, ("feed",)),
 }
 
 
@@ -91,20 +105,41 @@ def run_days(
     sensor_lines: DataFrame,
     days: Iterable[str],
     warehouse: Warehouse,
+    force_lines: DataFrame | None = None,
 ) -> DataFrame:
     """Stage, validate and summarize the given days from their own folders; return their summary.
 
+    Each feed's lines of those days are parsed once, with the full declared
+    schema, and kept (memory, then disk) for the steps that read them:
+    staging, the quarantine of unusable lines and the row counts. Lines that
+    are not well formed are written to ``quarantine`` with their reason;
+    records with one mistyped field are still staged with that field null.
     Row counts after every step are stored per day in ``stage_row_counts``.
     """
     days = sorted({str(d) for d in days})
-    v_lines = select_days(vehicle_lines, "vehicle", days)
-    s_lines = select_days(sensor_lines, "sensor", days)
-    # Parsed once, used by staging and by the line and flat-row counts.
-    v_rec = parse.parse_feed(v_lines, VEHICLE_STAGE_DDL).persist(StorageLevel.MEMORY_AND_DISK)
-    s_rec = parse.parse_feed(s_lines, SENSOR_STAGE_DDL).persist(StorageLevel.MEMORY_AND_DISK)
+    feeds = {"vehicle": vehicle_lines, "sensor": sensor_lines}
+    if force_lines is not None:
+        feeds["force"] = force_lines
+    records = {
+        feed: parse.parse_feed(select_days(lines, feed, days), FEED_SCHEMAS[feed]).persist(StorageLevel.MEMORY_AND_DISK)
+        for feed, lines in feeds.items()
+    }
+    v_rec, s_rec = records["vehicle"], records["sensor"]
+
+    bad = None
+    for feed, rec in records.items():
+        part = rec.select("date", F.lit(feed).alias("feed"), "path", "line", parse.line_reason().alias("reason"), "value")
+        bad = part if bad is None else bad.unionByName(part)
+    warehouse.replace("quarantine", bad.where(F.col("reason").isNotNull()), days)
 
     warehouse.replace("staged_vehicles", staging.stage_vehicle_records(v_rec), days)
     warehouse.replace("staged_sensors", staging.stage_sensor_records(s_rec), days)
+    if "force" in records:
+        forces = staging.distinct_line_rows(
+            flatten_force_records(records["force"].withColumn("line_digest", digest("value")), extra=("line_digest",)),
+            ("axle_pos", "wheel_pos", "cluster_pos", "record_pos"),
+        )
+        warehouse.replace("staged_forces", forces, days)
     staged_v = warehouse.read("staged_vehicles", days)
     staged_s = warehouse.read("staged_sensors", days)
 
@@ -130,8 +165,8 @@ def run_days(
     }
     day_rows = spark.createDataFrame([(dt.date.fromisoformat(d),) for d in days], "date DATE")
     warehouse.replace("stage_row_counts", monitoring.stage_row_counts(counts, day_rows), days)
-    v_rec.unpersist()
-    s_rec.unpersist()
+    for rec in records.values():
+        rec.unpersist()
     return warehouse.read("summary", days)
 
 

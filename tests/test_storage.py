@@ -55,11 +55,13 @@ def test_daily_run_rerun_and_backfill(spark, scratch):
         ("raw/sensor/2031-05-06/b.json", 1, sensor("C", [[[DIP], [DIP]]])),
     ]
     wh = pipeline.Warehouse(spark, scratch)
-    v, s = lines_df(spark, v_rows), lines_df(spark, s_rows)
+    # A cut-short line (made up for the test) goes to quarantine and stages nothing.
+    v, s = lines_df(spark, v_rows + [("raw/vehicle/2031-05-05/a.json", 3, '{"bvrId": "Z", "ax')]), lines_df(spark, s_rows)
     first = pipeline.daily_vehicle_summary(spark, v, s, "2031-05-05", wh)
     assert sorted(r.bvrId for r in first.collect()) == ["A", "B"]
+    assert [(r.feed, r.line, r.reason) for r in wh.read("quarantine").collect()] == [("vehicle", 3, "malformed")]
     counts = {r.stage: r.n_rows for r in wh.read("stage_row_counts").collect()}
-    assert counts["vehicle_lines"] == 2 and counts["vehicle_flat"] == 32 and counts["vehicle_staged"] == 16
+    assert counts["vehicle_lines"] == 3 and counts["vehicle_flat"] == 32 and counts["vehicle_staged"] == 16
     # Both waveforms of a vehicle are equal on one serial, so one staged waveform each.
     assert counts["sensor_flat"] == 8 and counts["sensor_staged"] == 2 and counts["joined"] == 16 and counts["summary"] == 2
     # Rerun the day with one vehicle's lines gone: only the latest result remains.
@@ -112,3 +114,15 @@ def test_append_adds_rows(spark, scratch):
     append_rows(staged_sensor_rows(spark, "2031-05-05", ["007"]), table, ["date"])
     append_rows(staged_sensor_rows(spark, "2031-05-05", ["007"]), table, ["date"])
     assert read_days(spark, table, STAGED_SENSORS).count() == 2
+
+
+def test_stored_backfill_equals_summary(spark, data_dir):
+    import os
+
+    from roadload import jobs
+
+    folder = os.path.join(data_dir, "sf0.001")
+    stored = sorted(map(tuple, jobs.backfill_days(spark, folder).collect()))
+    assert stored == sorted(map(tuple, jobs.summarize_vehicles(spark, folder).collect()))
+    one_day = sorted(map(tuple, jobs.daily_vehicle_summary(spark, folder, "2031-05-06").collect()))
+    assert one_day == [r for r in stored if str(r[0]) == "2031-05-06"]
