@@ -121,8 +121,15 @@ def test_stored_backfill_equals_summary(spark, data_dir):
 
     from roadload import jobs
 
+    import pytest
+
+    def norm(rows):
+        # Means may differ in the last bit with summation order.
+        return sorted((r.date, r.bvrId, r.record_time, r.axleCount, r.average_speed, r.average_wheel_weight,
+                       pytest.approx(r.deflection, rel=1e-12), r.average_stripes_temperature) for r in rows)
+
     folder = os.path.join(data_dir, "sf0.001")
-    stored = sorted(map(tuple, jobs.backfill_days(spark, folder).collect()))
-    assert stored == sorted(map(tuple, jobs.summarize_vehicles(spark, folder).collect()))
-    one_day = sorted(map(tuple, jobs.daily_vehicle_summary(spark, folder, "2031-05-06").collect()))
+    stored = norm(jobs.backfill_days(spark, folder).collect())
+    assert stored == norm(jobs.summarize_vehicles(spark, folder).collect())
+    one_day = norm(jobs.daily_vehicle_summary(spark, folder, "2031-05-06").collect())
     assert one_day == [r for r in stored if str(r[0]) == "2031-05-06"]
