@@ -223,6 +223,11 @@ def gross_weight_spectrum(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explore.gross_weight_spectrum(vehicle_metrics(spark, tables_dir))
 
 
+def axle_load_spectrum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily one-tonne histogram of single-axle loads per axle class, over fully measured vehicles."""
+    return explore.axle_load_spectrum(validate_vehicles(spark, tables_dir))
+
+
 def heaviest_vehicles_per_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k heaviest matched vehicles of each day."""
     return explore.heaviest_vehicles_per_day(vehicle_metrics(spark, tables_dir), k)

@@ -240,6 +240,30 @@ def gross_weight_spectrum(metrics: DataFrame, bin_kg: int = 1000) -> DataFrame:
     )
 
 
+def axle_load_spectrum(valid_vehicles: DataFrame, bin_kg: int = 1000) -> DataFrame:
+    """Daily histogram of single-axle loads in ``bin_kg`` bins per axle class.
+
+    A wheel's load is the mean of its tyre-patch weights and an axle's load
+    the sum of its wheels, the way the stations themselves build axle weights.
+    Only fully measured (validated) vehicles count, so every axle has both
+    wheels with both patches. Two pre-aggregated groupings, no join.
+    """
+    wheels = valid_vehicles.where(F.col("bvrId").isNotNull()).groupBy(
+        "date", "bvrId", "axleCount", "axle_index", "wheelPosition"
+    ).agg(F.avg("patch_weight").alias("wheel_kg"))
+    axles = wheels.groupBy("date", "bvrId", "axleCount", "axle_index").agg(F.sum("wheel_kg").alias("axle_kg"))
+    return (
+        axles.where(F.col("axle_kg").isNotNull())
+        .select(
+            "date",
+            "axleCount",
+            (F.floor(F.col("axle_kg") / F.lit(float(bin_kg))) * F.lit(bin_kg)).cast("bigint").alias("bin_start_kg"),
+        )
+        .groupBy("date", "axleCount", "bin_start_kg")
+        .agg(F.count(F.lit(1)).alias("n_axles"))
+    )
+
+
 def top_per_day(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The first ``k`` rows of each day in ``order`` (ties by ``bvrId``), with ``rank`` 1..k.
 
