@@ -284,3 +284,43 @@ def flatten_force_records(records: DataFrame, *, extra: tuple[str, ...] = ()) ->
         F.col("_f.serialNumber").alias("serialNumber_bvr"),
         *extra,
     )
+
+
+# One row per notification of every sensor record line, in SQL over the feed table.
+SENSOR_NOTIFICATIONS_SQL = """
+WITH rec AS (
+  SELECT path, line, value FROM sensor_feed
+  WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+), n AS (
+  SELECT path, line, value,
+         unnest(range(CAST(json_array_length(value, '$.notifications') AS BIGINT))) AS i
+  FROM rec WHERE json_type(value, '$.notifications') = 'ARRAY'
+)
+SELECT path, line,
+  TRY_CAST(NULLIF(regexp_extract(path, '(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/', 2), '') AS DATE) AS date,
+  json_extract_string(value, '$.bvrId') AS bvrId,
+  CAST(i AS INTEGER) AS notification_pos,
+  json_extract_string(value, '$.notifications[' || i || '].notificationType') AS notificationType,
+  json_extract_string(value, '$.notifications[' || i || '].title') AS title,
+  json_extract_string(value, '$.notifications[' || i || '].message') AS message
+FROM n
+"""
+
+# One row per temperature sensor of every vehicle record line, in SQL over the feed table.
+VEHICLE_TEMPERATURES_SQL = """
+WITH rec AS (
+  SELECT path, line, value FROM vehicle_feed
+  WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+), t AS (
+  SELECT path, line, value,
+         unnest(range(CAST(json_array_length(value, '$.temperatureRecordIds') AS BIGINT))) AS i
+  FROM rec WHERE json_type(value, '$.temperatureRecordIds') = 'ARRAY'
+)
+SELECT path, line,
+  TRY_CAST(NULLIF(regexp_extract(path, '(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/', 2), '') AS DATE) AS date,
+  json_extract_string(value, '$.bvrId') AS bvrId,
+  CAST(i AS INTEGER) AS sensor_pos,
+  json_extract_string(value, '$.temperatureRecordIds[' || i || '].serialNumber') AS temperatureRecordIds_sn,
+  CAST(json_extract(value, '$.temperatureRecordIds[' || i || '].stripesTemperature') AS DOUBLE[]) AS stripesTemperature
+FROM t
+"""

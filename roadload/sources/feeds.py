@@ -92,3 +92,12 @@ def scan_day_files(lines: DataFrame, feed: str, day: str) -> DataFrame:
 def day_folder_of(feed: str) -> str:
     """Regular expression of a feed's day folder, for partition-style filters."""
     return rf"(?:^|/)raw/{feed}/" + DAY_FOLDER.removeprefix("(?:^|/)")
+
+
+# The vehicle lines of the 2031-05-05 day folder, in SQL over the feed table
+# (the default feed and day of ``scan_day_files``).
+DAY_FOLDER_LINES_SQL = """
+SELECT path, line, value
+FROM vehicle_feed
+WHERE path LIKE 'raw/vehicle/2031-05-05/%' OR path LIKE '%/raw/vehicle/2031-05-05/%'
+"""
