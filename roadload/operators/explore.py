@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadload.functions.columns import per_tonne
 from roadload.operators.quantiles import approx_quantiles, exact_quantiles
+from roadload.plans.storage import require_checkpoint_dir
 
 BASE_METRICS = (
     "average_GVW",
@@ -104,15 +105,30 @@ def _box(values: DataFrame, stats: DataFrame, group: list[str]) -> DataFrame:
     )
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small derived table (one row per vehicle) to the shared checkpoint folder.
+
+    Box statistics read their values three times (counts, quartiles,
+    whiskers); reading a checkpoint instead of the plan that derives the
+    values keeps the feeds from being parsed once per read and cuts lineage.
+    """
+    require_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 BOX_COLUMNS = ["n", "min", "q1", "median", "q3", "max", "lower_whisker", "upper_whisker", "n_outliers"]
 
 
-def box_stats(values: DataFrame, group: list[str], *, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
+def box_stats(
+    values: DataFrame, group: list[str], *, approximate: bool = False, accuracy: int = 10000, materialized: bool = False
+) -> DataFrame:
     """Box-plot numbers of ``v`` per group; groups whose values are all null get n = 0.
 
     ``values`` has the group columns and ``v``. Exact quartiles by default;
     ``approximate`` uses the bounded-memory sketch for very large groups.
     """
+    if not materialized:
+        values = materialize(values)
     groups = values.groupBy(*group).agg(
         F.count("v").alias("n"), F.min("v").alias("min"), F.max("v").alias("max")
     )
@@ -137,7 +153,7 @@ def box_stats_by_day(metrics: DataFrame, metric_name: str = "deflection_mean", *
 
 def box_outliers_by_day(metrics: DataFrame, metric_name: str = "deflection_mean") -> DataFrame:
     """The vehicles a daily box plot draws beyond its whiskers."""
-    vals = metrics.select("date", "bvrId", metric(metric_name, "mean").alias("v"))
+    vals = materialize(metrics.select("date", "bvrId", metric(metric_name, "mean").alias("v")))
     q = exact_quantiles(vals, ["date"], "v", QUARTILES)
     fences = q.select(
         "date",
@@ -166,9 +182,9 @@ def metric_distribution(
     drops the row. ``n_selected`` is the number of kept rows over all days.
     """
     kept = filter_metric_range(filter_axle_choice(metrics, axle_count), filter_metric, lo, hi)
-    vals = kept.select("date", metric(metric_name, "mean").alias("v"))
-    stats = box_stats(vals, ["date"])
-    per_day = kept.groupBy("date").agg(F.count(F.lit(1)).alias("_rows"))
+    vals = materialize(kept.select("date", metric(metric_name, "mean").alias("v")))
+    stats = box_stats(vals, ["date"], materialized=True)
+    per_day = vals.groupBy("date").agg(F.count(F.lit(1)).alias("_rows"))
     # One row per day: the total over all days is a window over this small table.
     total = per_day.select("date", F.sum("_rows").over(Window.partitionBy()).alias("n_selected"))
     return stats.join(total, "date").select("date", *BOX_COLUMNS, "n_selected")
@@ -182,6 +198,7 @@ def daily_metric_quantiles(metrics: DataFrame) -> DataFrame:
             F.array(*[F.struct(F.lit(m).alias("metric"), metric(m, "mean").alias("v")) for m in METRICS])
         ).alias("_m"),
     ).select("date", "_m.metric", "_m.v")
+    long = materialize(long)
     groups = long.groupBy("date", "metric").agg(F.count("v").alias("n"), F.avg("v").alias("mean"))
     q = exact_quantiles(long, ["date", "metric"], "v", QUARTILES).drop("n")
     return groups.join(q, ["date", "metric"], "left").select("date", "metric", "n", "q1", "median", "q3", "mean")
