@@ -37,6 +37,11 @@ def _child(path: Column, name: Column | str) -> Column:
     return F.when(path == "", n).otherwise(F.concat(path, F.lit("."), n))
 
 
+def _json_path(jpath: Column, key: Column) -> Column:
+    """``jpath['key']``: a concrete JSON path one object field deeper."""
+    return F.concat(jpath, F.lit("['"), F.replace(key, F.lit("'"), F.lit("\\'")), F.lit("']"))
+
+
 def exemplar_schema_paths(exemplars: DataFrame) -> DataFrame:
     """One row per leaf of the schema each example document implies.
 
@@ -50,12 +55,20 @@ def exemplar_schema_paths(exemplars: DataFrame) -> DataFrame:
     Each step explodes the children of the current level in one generator
     (object fields or array elements), so the plan grows linearly with the
     nesting depth. Elements of an array sit at the array's ``[]`` path, so a
-    non-empty array needs no marker of its own.
+    non-empty array needs no marker of its own. Variants store ``1.0`` as an
+    integral decimal, so a number that looks integral is checked against its
+    literal text in the document (through its concrete JSON path).
     """
-    level = exemplars.select("schema_type", F.lit("").alias("path"), F.parse_json("document").alias("v"))
+    level = exemplars.select(
+        "schema_type", "document", F.lit("").alias("path"), F.lit("$").alias("jpath"), F.parse_json("document").alias("v")
+    )
     found = []
     for _ in range(MAX_DEPTH):
-        typed = level.select("schema_type", "path", "v", _kind(F.schema_of_variant("v")).alias("kind"))
+        typed = level.select(
+            "schema_type", "document", "path", "jpath", "v", _kind(F.schema_of_variant("v")).alias("kind")
+        )
+        literal = F.call_function("get_json_object", F.col("document"), F.col("jpath"))
+        kind = F.when((F.col("kind") == "int") & literal.rlike("[.eE]"), "frac").otherwise(F.col("kind"))
         items = F.try_variant_get("v", "$", "array<variant>")
         fields = F.map_entries(F.try_variant_get("v", "$", "map<string,variant>"))
         found.append(
@@ -64,21 +77,37 @@ def exemplar_schema_paths(exemplars: DataFrame) -> DataFrame:
                 F.when(F.col("kind") == "array", F.concat("path", F.lit("[]"))).otherwise(F.col("path")).alias("path"),
                 F.when(F.col("kind") == "object", "composite")
                 .when((F.col("kind") == "array") & (F.size(items) == 0), "empty")
-                .when(F.col("kind") != "array", F.col("kind"))
+                .when(F.col("kind") != "array", kind)
                 .alias("kind"),
             ).where(F.col("kind").isNotNull())
         )
         children = (
             F.when(
                 F.col("kind") == "object",
-                F.transform(fields, lambda e: F.struct(_child(F.col("path"), e["key"]).alias("path"), e["value"].alias("v"))),
+                F.transform(
+                    fields,
+                    lambda e: F.struct(
+                        _child(F.col("path"), e["key"]).alias("path"),
+                        _json_path(F.col("jpath"), e["key"]).alias("jpath"),
+                        e["value"].alias("v"),
+                    ),
+                ),
             )
             .when(
                 F.col("kind") == "array",
-                F.transform(items, lambda x: F.struct(F.concat(F.col("path"), F.lit("[]")).alias("path"), x.alias("v"))),
+                F.transform(
+                    items,
+                    lambda x, i: F.struct(
+                        F.concat(F.col("path"), F.lit("[]")).alias("path"),
+                        F.concat(F.col("jpath"), F.lit("["), i.cast("string"), F.lit("]")).alias("jpath"),
+                        x.alias("v"),
+                    ),
+                ),
             )
         )
-        level = typed.select("schema_type", F.explode(children).alias("c")).select("schema_type", "c.path", "c.v")
+        level = typed.select("schema_type", "document", F.explode(children).alias("c")).select(
+            "schema_type", "document", "c.path", "c.jpath", "c.v"
+        )
         if level.isEmpty():
             break
     leaves = found[0]

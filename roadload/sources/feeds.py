@@ -70,13 +70,22 @@ def read_feed_text(spark: SparkSession, root: str, *, path_prefix: str | None =
     """
     files = (
         spark.read.option("recursiveFileLookup", "true")
-        .option("wholetext", "true")
-        .text(root)
+        .text(root, wholetext=True)
         .select(F.col("_metadata.file_path").alias("path"), "value")
     )
+    if path_prefix is not None:
+        path_prefix = qualified_path(spark, path_prefix)
     return split_file_lines(files, path_prefix=path_prefix).to(FEED_LINES)
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path with its file-system scheme, as Spark reports file paths (``file:/...``, ``s3a://...``)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(fs.makeQualified(p).toString())
+
+
 def scan_day_files(lines: DataFrame, feed: str, day: str) -> DataFrame:
     """The lines of one feed whose path lies in the ``raw/<feed>/<day>/`` folder.
 
