@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
-from pyspark.sql import functions as F
-
 from roadload.operators import flatten, parse, quality, staging, summary
 from roadload.sources.schemas import FEED_SCHEMAS
 from tests.conftest import lines_df, sensor, vehicle
