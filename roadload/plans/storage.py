@@ -64,6 +64,33 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise RuntimeError(f"could not move {src} to {dst}")
 
 
+def complete_interrupted_swaps(spark: SparkSession, table: str) -> int:
+    """Finish whole-folder swaps that stopped between their two renames; returns how many.
+
+    A swap first moves the live folder aside and then renames the new one into
+    place. If a run stopped in between, the folder is missing while its new
+    version waits, complete, under ``_pending``; it is renamed into place
+    here. Pending folders whose live folder exists are left alone: a later run
+    may already have replaced that folder with newer data.
+    """
+    fs, pending = _fs(spark, f"{table}/_pending")
+    if not fs.exists(pending):
+        return 0
+    done = 0
+    for run in fs.listStatus(pending):
+        if not run.isDirectory():
+            continue
+        for child in fs.listStatus(run.getPath()):
+            name = child.getPath().getName()
+            if not child.isDirectory() or "=" not in name:
+                continue
+            live = f"{table}/{name}"
+            if not path_exists(spark, live):
+                _rename(spark, child.getPath().toString(), live)
+                done += 1
+    return done
+
+
 def replace_partitions(
     df: DataFrame,
     table: str,
@@ -82,6 +109,7 @@ def replace_partitions(
     values = sorted({str(v) for v in values})
     if not values:
         return
+    complete_interrupted_swaps(spark, table)
     run = uuid.uuid4().hex[:12]
     pending = f"{table}/_pending/{run}"
     # Rebalance on the folder columns: about one file per folder, with
@@ -135,6 +163,7 @@ def read_days(
     """
     if not path_exists(spark, table):
         return spark.createDataFrame([], schema)
+    complete_interrupted_swaps(spark, table)
     df = spark.read.schema(schema).option("basePath", table).parquet(table)
     if days is not None:
         df = df.where(F.col("date").isin([dt.date.fromisoformat(str(d)) for d in sorted({str(d) for d in days})]))

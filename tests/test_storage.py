@@ -133,3 +133,32 @@ def test_stored_backfill_equals_summary(spark, data_dir):
     assert stored == norm(jobs.summarize_vehicles(spark, folder).collect())
     one_day = norm(jobs.daily_vehicle_summary(spark, folder, "2031-05-06").collect())
     assert one_day == [r for r in stored if str(r[0]) == "2031-05-06"]
+
+
+def test_interrupted_swap_is_completed_on_read(spark, scratch):
+    from roadload.plans import storage
+
+    table = f"{scratch}/t"
+    parts = ["num_axles", "serialNumber"]
+    replace_days(staged_sensor_rows(spark, "2031-05-05", ["007"]), table, ["2031-05-05"], parts)
+    # Simulate a run that stopped after moving the live day aside but before moving the new one in.
+    original = storage._rename
+    calls = []
+
+    def stop_after_first(spark_, src, dst):
+        calls.append(dst)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        original(spark_, src, dst)
+
+    storage._rename = stop_after_first
+    try:
+        try:
+            replace_days(staged_sensor_rows(spark, "2031-05-05", ["009"]), table, ["2031-05-05"], parts)
+        except RuntimeError:
+            pass
+    finally:
+        storage._rename = original
+    assert not storage.path_exists(spark, f"{table}/date=2031-05-05")
+    got = [r.serialNumber for r in read_days(spark, table, STAGED_SENSORS).collect()]
+    assert got == ["009"]
