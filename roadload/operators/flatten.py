@@ -6,7 +6,7 @@ lists -- temperatures, notifications -- to the outer form). Positions are
 0-based list positions, used later to pick one row repeatably.
 
 Two sibling lists of a record (temperature sensors and axles; notifications
-and axles) are exploded as a cross product, as the original daily job did.
+and axles) are exploded as a cross product, which is how the flat tables are defined.
 Staging only ever keeps the row from the first sibling position, so the
 staging entry points explode just that first element: the same result without
 materialising the cross product.

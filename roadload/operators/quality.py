@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadload.sources.schemas import STAGED_SENSOR_COLUMNS, STAGED_VEHICLE_COLUMNS
 
-# Defaults of the original daily checks: axle classes 1 to 6 are judged, a
+# Defaults of the daily checks: axle classes 1 to 6 are judged, a
 # complete axle has two wheels with two patches (four staged rows), and a real
 # dip goes strictly below -0.02 on axles reporting one or two wheels.
 AXLE_COUNTS = (1, 2, 3, 4, 5, 6)

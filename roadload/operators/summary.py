@@ -1,10 +1,10 @@
 """Joining the two feeds into one row per vehicle and day.
 
-The original job joined every valid patch row with every valid waveform row
-of a vehicle (patches x waveforms rows) and then averaged. Every filter and
-average reads one side only, so here each side is filtered and aggregated on
-its own -- partial aggregation shrinks it to one row per vehicle before any
-shuffle -- and the two per-vehicle rows are joined 1:1. The results are the
+Defined literally, the summary joins every valid patch row with every valid
+waveform row of a vehicle (patches x waveforms rows) and then averages.
+Every filter and average reads one side only, so here each side is filtered
+and aggregated on its own -- partial aggregation shrinks it to one row per
+vehicle before any shuffle -- and the two per-vehicle rows are joined 1:1. The results are the
 same up to floating-point summation order, and the join no longer grows with
 the product of the two sides.
 """
@@ -123,7 +123,7 @@ def vehicle_metrics(valid_vehicles: DataFrame, valid_sensors: DataFrame) -> Data
 def patch_waveform_pairs(valid_vehicles: DataFrame, valid_sensors: DataFrame) -> DataFrame:
     """The raw many-to-many join of valid patch rows and valid waveform rows.
 
-    Kept for audits and for the row count the original job logged; its size is
+    Kept for audits and for the daily row counts; its size is
     patches x waveforms per vehicle, so summaries never go through it.
     """
     v = valid_vehicles.where(F.col("bvrId").isNotNull()).select(

@@ -1,11 +1,11 @@
 """Schemas implied by example documents.
 
-The original jobs inferred each feed's schema from a pretty-printed example
-record. ``exemplar_schema_paths`` makes that implied schema visible as leaf
-paths and types, so it can be compared with the declared schemas; it walks
-the documents as variants on the executors, one nesting level per step.
+A feed's schema can be inferred from a pretty-printed example record.
+``exemplar_schema_paths`` makes that implied schema visible as leaf paths and
+types, so it can be compared with the declared schemas; it walks the
+documents as variants on the executors, one nesting level per step.
 ``scan_with_exemplar`` reads a feed with the schema inferred from one example,
-the original behaviour, kept for feeds without a declared schema.
+for feeds without a declared schema.
 """
 
 from __future__ import annotations
