@@ -280,7 +280,9 @@ def deflection_by_temperature(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def axle_class_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and axle class, vehicles surviving staging, validation and the summary."""
-    staged = stage_vehicles(spark, tables_dir)
+    # Staged rows feed three differently pruned branches; one checkpoint keeps
+    # the feed from being parsed once per branch.
+    staged = explore.materialize(stage_vehicles(spark, tables_dir))
     valid = quality.validate_vehicles(staged)
     summ = summary.summarize_vehicles(valid, validate_sensors(spark, tables_dir))
     return traffic.axle_class_yield(staged, valid, summ)
