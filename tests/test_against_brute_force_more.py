@@ -145,3 +145,18 @@ def test_stage_row_counts_and_days(spark, folder):
     v, s = bf.validate_vehicles(staged_v), bf.validate_sensors(staged_s)
     days = {k[0] for k in bf.summarize(v, s)}
     assert {r.date for r in jobs.list_days(spark, folder).collect()} == days
+
+
+def test_axle_class_yield(spark, folder):
+    staged = bf.stage_vehicles(table_rows(folder, "vehicle_feed"))
+    valid = bf.validate_vehicles(staged)
+    summ = bf.summarize(valid, bf.validate_sensors(bf.stage_sensors(table_rows(folder, "sensor_feed"))))
+    want = {}
+    for d, a in {(r["date"], r["axleCount"]) for r in staged}:
+        n_staged = len({r["bvrId"] for r in staged if (r["date"], r["axleCount"]) == (d, a) and r["bvrId"] is not None})
+        n_valid = len({r["bvrId"] for r in valid if (r["date"], r["axleCount"]) == (d, a)})
+        n_sum = sum(1 for w in summ.values() if (w["date"], w["axleCount"]) == (d, a))
+        want[(d, a)] = (n_staged, n_valid, n_sum, n_valid / n_staged if n_staged else None)
+    got = {(r.date, r.axleCount): (r.n_staged, r.n_valid, r.n_summarized, r.valid_share)
+           for r in jobs.axle_class_yield(spark, folder).collect()}
+    same(got, want)
