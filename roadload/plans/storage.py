@@ -23,12 +23,14 @@ from pyspark.sql import types as T
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``)."""
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+
+    A session without one falls back to a folder below its SQL warehouse
+    (``spark.sql.warehouse.dir``), which on a cluster is shared storage too.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared (cluster-visible) folder for it"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_roadload_checkpoints"
     return root.rstrip("/")
 
 
