@@ -49,23 +49,38 @@ def validate_vehicles(
     *,
     axle_counts: Sequence[int] = AXLE_COUNTS,
     records_per_axle: int = RECORDS_PER_AXLE,
+    by: str = "window",
 ) -> DataFrame:
     """Keep the staged rows of fully measured vehicles, columns unchanged.
 
     A vehicle-day-class is kept whole when it has exactly
     ``records_per_axle * axleCount`` rows; all classes are judged in one
-    pass. The count is a window over ``(date, bvrId, axleCount)``, so the
-    staged rows are read once (no self-join) and shuffled once; rows without
-    an id or outside the judged classes are dropped before that shuffle. A
-    window group is one vehicle's rows of one day, which stays small.
+    pass, and rows without an id or outside the judged classes are dropped
+    first. Two plans give the same rows:
+
+    * ``by="window"`` (default): a window count over ``(date, bvrId,
+      axleCount)``. The staged rows are read once and shuffled once, which
+      matters when they are computed from raw lines (a second read would parse
+      the feed again). A window group is one vehicle's rows of one day.
+    * ``by="join"``: counts aggregated partially before their shuffle, then a
+      semi-join of the rows with the complete groups. Adaptive execution can
+      split a hot key on the row side, so no group lands whole in one task;
+      it reads the rows twice, which is cheap when they are a stored table.
     """
     candidates = staged.where(F.col("bvrId").isNotNull() & F.col("axleCount").isin(list(axle_counts)))
-    n = F.count(F.lit(1)).over(Window.partitionBy(*GROUP))
-    return (
-        candidates.withColumn("_n", n)
-        .where(F.col("_n") == F.col("axleCount") * F.lit(records_per_axle))
-        .select(*STAGED_VEHICLE_COLUMNS)
+    expected = F.col("axleCount") * F.lit(records_per_axle)
+    if by == "window":
+        n = F.count(F.lit(1)).over(Window.partitionBy(*GROUP))
+        return candidates.withColumn("_n", n).where(F.col("_n") == expected).select(*STAGED_VEHICLE_COLUMNS)
+    if by != "join":
+        raise ValueError("by must be 'window' or 'join'")
+    complete = (
+        candidates.groupBy(*GROUP)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") == expected)
+        .select(*GROUP)
     )
+    return candidates.join(complete, list(GROUP), "left_semi").select(*STAGED_VEHICLE_COLUMNS)
 
 
 def dip_passes(threshold: float = DEFLECTION_THRESHOLD, wheel_counts: Sequence[int] = WHEEL_COUNTS) -> Column:

@@ -143,7 +143,9 @@ def run_days(
     staged_v = warehouse.read("staged_vehicles", days)
     staged_s = warehouse.read("staged_sensors", days)
 
-    warehouse.replace("valid_vehicles", quality.validate_vehicles(staged_v), days)
+    # The staged rows are stored now, so reading them twice is cheap and the
+    # skew-proof count-and-semi-join plan is used.
+    warehouse.replace("valid_vehicles", quality.validate_vehicles(staged_v, by="join"), days)
     warehouse.replace("valid_sensors", quality.validate_sensors(staged_s), days)
     valid_v = warehouse.read("valid_vehicles", days)
     valid_s = warehouse.read("valid_sensors", days)

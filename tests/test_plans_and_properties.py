@@ -88,3 +88,8 @@ def test_each_feed_is_parsed_once_and_scans_are_pruned(spark, folder):
 def test_top_k_limits_rows_before_the_shuffle(spark, folder):
     plan = jobs.heaviest_vehicles_per_day(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_both_validation_plans_keep_the_same_rows(spark, folder):
+    staged = jobs.stage_vehicles(spark, folder)
+    assert rows(quality.validate_vehicles(staged, by="window")) == rows(quality.validate_vehicles(staged, by="join"))
