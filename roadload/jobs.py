@@ -268,6 +268,11 @@ def approx_vehicles_per_station(spark: SparkSession, tables_dir: str) -> DataFra
     return traffic.approx_vehicles_per_station(_records(spark, tables_dir, "vehicle"))
 
 
+def station_sensor_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and station, the share of passages with a valid deflection waveform."""
+    return traffic.station_sensor_coverage(_records(spark, tables_dir, "vehicle"), validate_sensors(spark, tables_dir))
+
+
 def rolling_deflection_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station, daily mean deflection and its trailing seven-day mean."""
     return traffic.rolling_deflection_trend(_records(spark, tables_dir, "vehicle"), vehicle_metrics(spark, tables_dir))

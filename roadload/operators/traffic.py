@@ -75,6 +75,32 @@ def approx_vehicles_per_station(records: DataFrame, rsd: float = 0.01) -> DataFr
     )
 
 
+def station_sensor_coverage(records: DataFrame, valid_sensors: DataFrame) -> DataFrame:
+    """Per day and station, the share of passages with at least one valid deflection waveform.
+
+    A passage is a vehicle id on a well-formed vehicle record in that day's
+    folder; its station is the one on its first record. A passage is covered
+    when the same day's valid waveforms include its id. A falling share
+    points at a failing road sensor or a broken sensor feed.
+    """
+    passages = first_record_per_vehicle(
+        _well_formed_vehicles(records).withColumn("bvrId", F.col("r.bvrId")),
+        ["date", "bvrId"],
+        {"metrologicalId": F.col("r.metrologicalId")},
+    )
+    dipped = (
+        valid_sensors.where(F.col("bvrId").isNotNull())
+        .groupBy("date", "bvrId")
+        .agg(F.lit(True).alias("covered"))
+    )
+    per_station = (
+        passages.join(dipped, ["date", "bvrId"], "left")
+        .groupBy("date", "metrologicalId")
+        .agg(F.count(F.lit(1)).alias("n_vehicles"), F.count("covered").alias("n_covered"))
+    )
+    return per_station.withColumn("covered_share", F.col("n_covered") / F.col("n_vehicles"))
+
+
 def rolling_deflection_trend(records: DataFrame, metrics: DataFrame, days: int = 7) -> DataFrame:
     """Per station, daily mean deflection and its trailing ``days``-day mean.
 

@@ -160,3 +160,23 @@ def test_axle_class_yield(spark, folder):
     got = {(r.date, r.axleCount): (r.n_staged, r.n_valid, r.n_summarized, r.valid_share)
            for r in jobs.axle_class_yield(spark, folder).collect()}
     same(got, want)
+
+
+def test_station_sensor_coverage(spark, folder):
+    first = {}
+    for p in bf.parse(table_rows(folder, "vehicle_feed"), bf.VEHICLE):
+        r = p["rec"]
+        if p["well_formed"] and r["bvrId"] is not None:
+            k = (p["date"], r["bvrId"])
+            if k not in first or (p["path"], p["line"]) < first[k][0]:
+                first[k] = ((p["path"], p["line"]), r["metrologicalId"])
+    valid = {(r["date"], r["bvrId"]) for r in bf.validate_sensors(bf.stage_sensors(table_rows(folder, "sensor_feed")))}
+    want = {}
+    for k, (_, station) in first.items():
+        e = want.setdefault((k[0], station), [0, 0])
+        e[0] += 1
+        e[1] += k in valid
+    want = {k: (n, c, c / n) for k, (n, c) in want.items()}
+    got = {(r.date, r.metrologicalId): (r.n_vehicles, r.n_covered, r.covered_share)
+           for r in jobs.station_sensor_coverage(spark, folder).collect()}
+    same(got, want)
