@@ -228,6 +228,11 @@ def axle_load_spectrum(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explore.axle_load_spectrum(validate_vehicles(spark, tables_dir))
 
 
+def speed_band_deflection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean deflection per 10 km/h speed band and axle class."""
+    return explore.speed_band_deflection(vehicle_metrics(spark, tables_dir))
+
+
 def heaviest_vehicles_per_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k heaviest matched vehicles of each day."""
     return explore.heaviest_vehicles_per_day(vehicle_metrics(spark, tables_dir), k)

@@ -281,6 +281,22 @@ def axle_load_spectrum(valid_vehicles: DataFrame, bin_kg: int = 1000) -> DataFra
     )
 
 
+def speed_band_deflection(metrics: DataFrame, band_kmh: int = 10) -> DataFrame:
+    """Mean road deflection per ``band_kmh`` speed band and axle class, over all days.
+
+    Slower vehicles load the pavement longer; comparing bands of one axle
+    class, with the mean gross weight alongside, separates the speed effect
+    from the load effect.
+    """
+    rows = metrics.where(F.col("average_speed").isNotNull())
+    band = (F.floor(F.col("average_speed") / F.lit(float(band_kmh))) * F.lit(band_kmh)).cast("int")
+    return rows.groupBy("axleCount", band.alias("band_start_kmh")).agg(
+        F.count(F.lit(1)).alias("n_vehicles"),
+        F.avg("deflection_mean").alias("mean_deflection"),
+        F.avg(F.col("average_GVW") / F.lit(1000.0)).alias("mean_weight_t"),
+    )
+
+
 def top_per_day(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The first ``k`` rows of each day in ``order`` (ties by ``bvrId``), with ``rank`` 1..k.
 
