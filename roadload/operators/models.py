@@ -16,6 +16,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadload.operators.explore import materialize
+
 FEATURES = (
     "gross_t",
     "max_axle_t",
@@ -73,7 +75,9 @@ def deflection_predictor(features: DataFrame, *, reg_param: float = 0.0) -> tupl
     Predictions carry ``split`` so held-out accuracy can be measured on the
     rows the model never saw.
     """
-    data = features.withColumn("split", holdout_split())
+    # Fitting, its statistics and the predictions each pass over the data;
+    # one checkpoint of the (per-vehicle) features saves recomputing them.
+    data = materialize(features.withColumn("split", holdout_split()))
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
