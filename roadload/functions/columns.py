@@ -107,9 +107,15 @@ def size_or_null(arr: Column | str) -> Column:
     return F.when(a.isNotNull(), F.size(a))
 
 
+def size_or_zero(arr: Column | str) -> Column:
+    """Array size, 0 for a null array (independent of the session's size-of-null setting)."""
+    a = _col(arr)
+    return F.when(a.isNull(), F.lit(0)).otherwise(F.size(a))
+
+
 def non_null_count(arr: Column | str) -> Column:
     """Number of non-null elements; 0 for a null array."""
-    return F.coalesce(F.size(F.filter(_col(arr), lambda x: x.isNotNull())), F.lit(0))
+    return size_or_zero(F.filter(_col(arr), lambda x: x.isNotNull()))
 
 
 def digest(value: Column | str = "value") -> Column:

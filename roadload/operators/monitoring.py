@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadload.functions.columns import folder_day, iso_utc_date, size_or_null
+from roadload.functions.columns import folder_day, iso_utc_date, size_or_null, size_or_zero
 from roadload.operators.traffic import first_record_per_vehicle
 
 
@@ -165,11 +165,11 @@ def flat_vehicle_count(records: DataFrame) -> DataFrame:
         + F.aggregate(
             F.coalesce(a["wheels"], F.array()),
             F.lit(0).cast("bigint"),
-            lambda acc2, w: acc2 + F.coalesce(F.size(w["patches"]), F.lit(0)).cast("bigint"),
+            lambda acc2, w: acc2 + size_or_zero(w["patches"]).cast("bigint"),
         ),
     )
-    temps = F.coalesce(F.size("r.temperatureRecordIds"), F.lit(0)).cast("bigint")
-    return records.where("is_record").groupBy("date").agg(F.sum(F.greatest(temps, F.lit(0)) * patches).alias("n"))
+    temps = size_or_zero("r.temperatureRecordIds").cast("bigint")
+    return records.where("is_record").groupBy("date").agg(F.sum(temps * patches).alias("n"))
 
 
 def flat_sensor_count(records: DataFrame) -> DataFrame:
@@ -186,12 +186,12 @@ def flat_sensor_count(records: DataFrame) -> DataFrame:
                 F.coalesce(w["patchClusters"], F.array()),
                 F.lit(0).cast("bigint"),
                 lambda acc3, c: acc3
-                + F.coalesce(F.size(c["deflectionResult"]["cummulativeDeflection"]), F.lit(0)).cast("bigint"),
+                + size_or_zero(c["deflectionResult"]["cummulativeDeflection"]).cast("bigint"),
             ),
         ),
     )
-    notes = F.coalesce(F.size("r.notifications"), F.lit(0)).cast("bigint")
-    return records.where("is_record").groupBy("date").agg(F.sum(F.greatest(notes, F.lit(0)) * chans).alias("n"))
+    notes = size_or_zero("r.notifications").cast("bigint")
+    return records.where("is_record").groupBy("date").agg(F.sum(notes * chans).alias("n"))
 
 
 STAGES = (

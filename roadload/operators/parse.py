@@ -16,6 +16,7 @@ from roadload.functions.columns import (
     folder_day,
     is_blank,
     is_json_object,
+    non_null_count,
     parse_failed,
     parse_json,
     size_or_null,
@@ -123,9 +124,7 @@ def parse_sensor_records(lines: DataFrame) -> DataFrame:
             F.aggregate(
                 channels,
                 F.lit(0).cast("bigint"),
-                lambda acc, ch: acc + F.coalesce(
-                    F.size(F.filter(ch["data"], lambda x: x.isNotNull())), F.lit(0)
-                ).cast("bigint"),
+                lambda acc, ch: acc + non_null_count(ch["data"]).cast("bigint"),
             ),
         ).alias("n_samples"),
     )

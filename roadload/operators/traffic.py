@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadload.functions.columns import iso_utc_hour, kmh
+from roadload.functions.columns import iso_utc_hour, kmh, size_or_zero
 
 
 def first_record_per_vehicle(records: DataFrame, key: list[str], fields: dict) -> DataFrame:
@@ -184,7 +184,7 @@ def temperature_sensor_daily(temperatures: DataFrame) -> DataFrame:
         "metrologicalId",
         "temperatureRecordIds_sn",
         F.col("stripesTemperature").isNotNull().alias("_list"),
-        F.coalesce(F.size(vals), F.lit(0)).alias("_n"),
+        size_or_zero(vals).alias("_n"),
         F.aggregate(vals, F.lit(0.0), lambda a, x: a + x).alias("_sum"),
         F.array_min(vals).alias("_min"),
         F.array_max(vals).alias("_max"),
