@@ -58,13 +58,16 @@ def shorten(ids: np.ndarray, base: int, rounds: int = 3, least: int = 16) -> tup
         often = often[np.argsort(-times[often], kind="stable")[:room]]
         if not len(often):
             break
-        chosen = np.sort(ordered[first[often]])
-        slots = np.zeros(1 << 16, bool)  # most other pairs are ruled out by a hash
-        slots[_slot(chosen)] = True
-        at = np.flatnonzero(slots[_slot(keys)])
-        place = np.minimum(np.searchsorted(chosen, keys[at]), len(chosen) - 1)
-        same = chosen[place] == keys[at]
-        at, place = at[same], place[same]
+        chosen = ordered[first[often]]
+        owner = np.zeros(1 << 16, np.int32)  # by hash; of pairs with the same hash the most frequent one goes first
+        owner[_slot(chosen[::-1])] = np.arange(len(chosen), dtype=np.int32)[::-1]
+        chosen = chosen[np.unique(owner[_slot(chosen)])]
+        owner[_slot(chosen)] = np.arange(len(chosen), dtype=np.int32)
+        held = np.zeros(1 << 16, kind)
+        held[_slot(chosen)] = chosen
+        slots = _slot(keys)
+        at = np.flatnonzero((held[slots] == keys) & (keys > 0))
+        place = owner[slots[at]]
         fresh = np.append(True, np.diff(at) > 1)  # in a run of overlapping pairs, take every other one
         run_start = np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))
         taken = (np.arange(len(at)) - run_start) % 2 == 0
@@ -135,7 +138,7 @@ def write_corpus(
         memo = tokenizer_memo(tokenizer, True)
         base = memo.n_ids
         ids, doc_ids, sizes = [], [], []
-        part, before = None, 0
+        part, before, held = None, 0, 0
 
         def packed() -> pa.RecordBatch:
             nonlocal before
@@ -155,15 +158,15 @@ def write_corpus(
             keys, parts = batch.column("doc_id").to_pylist(), batch.column("part").to_pylist()
             for row, found, at in memo.ids(batch.column("text")):
                 for i in range(len(at) - 1):
-                    full = sum(sizes) >= block_tokens if sizes else False
-                    if sizes and (full or parts[row + i] != part):
+                    if sizes and (held >= block_tokens or parts[row + i] != part):
                         yield packed()
-                        ids, doc_ids, sizes = [], [], []
+                        ids, doc_ids, sizes, held = [], [], [], 0
                     if parts[row + i] != part:
                         part, before = parts[row + i], 0
                     ids += [found[at[i] : at[i + 1]], np.array([END], np.uint32)]
                     doc_ids.append(keys[row + i])
                     sizes.append(int(at[i + 1] - at[i]) + 1)
+                    held += sizes[-1]
         if sizes:
             yield packed()
 

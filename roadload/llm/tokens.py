@@ -137,22 +137,25 @@ class PieceMemo:
         self.flat, self.used = np.zeros(1 << 16, np.uint32), 0
 
     def _learn(self, data: np.ndarray, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Remember the pieces with these ascending keys."""
         whole = data.tobytes()
         ids, size = self.encode([whole[s:e].decode() for s, e in zip(starts.tolist(), ends.tolist(), strict=True)])
         while self.used + len(ids) > len(self.flat):
             self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
         self.flat[self.used : self.used + len(ids)] = ids
-        order = np.argsort(keys)
-        place = np.searchsorted(self.keys, keys[order])
-        first = self.used + np.cumsum(size) - size
-        self.keys = np.insert(self.keys, place, keys[order])
-        self.at = np.insert(self.at, place, first[order])
-        self.size = np.insert(self.size, place, size[order])
+        place = np.searchsorted(self.keys, keys)
+        self.keys = np.insert(self.keys, place, keys)
+        self.at = np.insert(self.at, place, self.used + np.cumsum(size) - size)
+        self.size = np.insert(self.size, place, size)
         self.used += len(ids)
 
     def _look_up(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts, ends = self.pieces(data, at)
         codes, keys = pd.factorize(span_hashes(data, starts, ends))
+        order = np.argsort(keys)  # numpy finds ascending keys much faster
+        keys, rank = keys[order], np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        codes = rank[codes]
         if len(self.keys) + len(keys) > MOST_PIECES:
             self.forget()
         place = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
