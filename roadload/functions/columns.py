@@ -55,9 +55,14 @@ def is_json_object(value: Column | str, parsed: Column | str) -> Column:
     reader flagged is checked again as plain JSON (only then is the second
     parse paid for), which separates type mismatches from broken text.
     """
-    starts_object = _col(value).rlike(r"^\s*\{")
-    valid_json = F.try_parse_json(_col(value)).isNotNull()
-    return starts_object & (~parse_failed(parsed) | valid_json)
+    text = _col(value)
+    starts_object = text.rlike(r"^\s*\{")
+    valid_json = F.try_parse_json(text).isNotNull()
+    # Readers stop after the first object. Inside a list, anything but a comma or an end after it is an error, so only
+    # lines where something else follows a closing brace are read once more, as a list of one.
+    goes_on = text.rlike(r"\}\s*[^\s,\]}]")
+    alone = F.size(F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")) == 1
+    return starts_object & (~parse_failed(parsed) | valid_json) & (~goes_on | F.coalesce(alone, F.lit(False)))
 
 
 def iso_utc_timestamp(text: Column | str) -> Column:

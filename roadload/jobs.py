@@ -65,6 +65,18 @@ def exemplar_schema_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exemplar.exemplar_schema_paths(read_table(spark, tables_dir, "feed_exemplars"))
 
 
+def scan_with_exemplar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of the three feeds, read with the schema that its feed's example document implies."""
+    exemplars = read_table(spark, tables_dir, "feed_exemplars")
+    schemas = {"vehicle": "cvr_schema", "sensor": "acc_schema", "force": "bvr_schema"}
+    found = None
+    for feed, name in schemas.items():
+        records = parse.parse_feed(_feed(spark, tables_dir, feed), FEED_SCHEMAS[feed])
+        rows = exemplar.read_values(records, exemplars, name).select(F.lit(feed).alias("feed"), "*")
+        found = rows if found is None else found.unionByName(rows)
+    return found
+
+
 # Unnesting
 
 
@@ -278,6 +290,11 @@ def station_sensor_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.station_sensor_coverage(_records(spark, tables_dir, "vehicle"), validate_sensors(spark, tables_dir))
 
 
+def lane_deflection_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily mean deflection per lane and axle class beside that of the other lanes."""
+    return traffic.lane_deflection_profile(_records(spark, tables_dir, "vehicle"), vehicle_metrics(spark, tables_dir))
+
+
 def rolling_deflection_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station, daily mean deflection and its trailing seven-day mean."""
     return traffic.rolling_deflection_trend(_records(spark, tables_dir, "vehicle"), vehicle_metrics(spark, tables_dir))
@@ -425,7 +442,7 @@ def backfill_days(spark: SparkSession, tables_dir: str, start: str = FIRST_DAY,
     """Reprocess a range of days, each from its own folders, and return their summaries."""
     wh = _warehouse(spark, "backfill")
     v, s, f = (_feed(spark, tables_dir, x) for x in ("vehicle", "sensor", "force"))
-    return pipeline.run_days(spark, v, s, pipeline.day_range(start, end), wh, force_lines=f)
+    return pipeline.backfill_days(spark, v, s, start, end, wh, force_lines=f)
 
 
 def upsert_vehicle_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

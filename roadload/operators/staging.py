@@ -86,9 +86,11 @@ def stage_vehicle_records(records: DataFrame, *, key: Sequence[str] = VEHICLE_KE
 
     Only the first temperature sensor is exploded: the kept row always comes
     from the lowest sensor position, so the full sensor cross product would be
-    thrown away by the deduplication.
+    thrown away by the deduplication. A ``key`` with a temperature column keeps
+    every sensor.
     """
-    flat = flatten_vehicle_patches(records, first_sensor_only=True, keep_empty=keep_empty)
+    first_only = not {"temperatureRecordIds_sn", "stripesTemperature"} & {*key}
+    flat = flatten_vehicle_patches(records, first_sensor_only=first_only, keep_empty=keep_empty)
     return dedup_vehicle_patches(flat, key)
 
 
@@ -104,9 +106,11 @@ def stage_sensor_records(records: DataFrame, *, key: Sequence[str] = SENSOR_KEY,
     """Parsed sensor records (``parse_feed`` with ``SENSOR_STAGE_DDL``) to staged waveform rows.
 
     Only the first notification is exploded, for the same reason as the first
-    temperature sensor in vehicle staging.
+    temperature sensor in vehicle staging, unless ``key`` has a notification
+    column.
     """
-    flat = flatten_sensor_deflections(records, first_notification_only=True, keep_empty=keep_empty)
+    first_only = not {"notificationType", "title", "message"} & {*key}
+    flat = flatten_sensor_deflections(records, first_notification_only=first_only, keep_empty=keep_empty)
     return dedup_sensor_waveforms(flat, key)
 
 

@@ -63,15 +63,40 @@ def hourly_lane_flow(records: DataFrame) -> DataFrame:
     )
 
 
-def approx_vehicles_per_station(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct vehicles per day and station (HyperLogLog++, ``rsd`` relative error).
+def approx_vehicles_per_station(records: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Estimated distinct vehicles per day and station, from HyperLogLog sketches of 2^``sketch_bits`` registers.
 
     The sketch is merged across tasks, so a busy station is never gathered in
-    one place.
+    one place. Small groups are counted exactly inside the sketch.
     """
     rows = _well_formed_vehicles(records)
     return rows.groupBy("date", F.col("r.metrologicalId").alias("metrologicalId")).agg(
-        F.approx_count_distinct(F.col("r.bvrId"), rsd).alias("n_vehicles_est")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col("r.bvrId"), sketch_bits)), F.lit(0)).alias("n_vehicles_est")
+    )
+
+
+def lane_deflection_profile(records: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Mean deflection per day, lane and axle class, beside the mean over all other lanes.
+
+    A vehicle's lane is the one on its first record in that day's folder; vehicles without one form a group of their
+    own. ``ratio`` far from 1 points at a lane whose sensors read off; it is null where there is nothing to compare.
+    """
+    lanes = first_record_per_vehicle(
+        _well_formed_vehicles(records).withColumn("bvrId", F.col("r.bvrId")),
+        ["date", "bvrId"],
+        {"laneId": F.col("r.laneId")},
+    )
+    lane = metrics.join(lanes, ["date", "bvrId"], "left").groupBy("date", "laneId", "axleCount")
+    lane = lane.agg(
+        F.count(F.lit(1)).alias("n_vehicles"), F.sum("deflection_mean").alias("_sum"), F.count("deflection_mean").alias("_n")
+    )
+    every = Window.partitionBy("date", "axleCount")  # one row a lane
+    rest_sum, rest_n = F.sum("_sum").over(every) - F.coalesce("_sum", F.lit(0)), F.sum("_n").over(every) - F.col("_n")
+    lane = lane.withColumn("other_lanes_mean", F.when(rest_n > 0, rest_sum / rest_n))
+    lane = lane.withColumn("mean_deflection", F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")))
+    ratio = F.when(F.col("other_lanes_mean") != 0, F.col("mean_deflection") / F.col("other_lanes_mean"))
+    return lane.select(
+        "date", "laneId", "axleCount", "n_vehicles", "mean_deflection", "other_lanes_mean", ratio.alias("ratio")
     )
 
 

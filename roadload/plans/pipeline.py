@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +61,7 @@ TABLES = {
     "valid_vehicles": (STAGED_VEHICLES, ("axleCount", "axle_index")),
     "valid_sensors": (STAGED_SENSORS, ("num_axles", "serialNumber")),
     "summary": (SUMMARY, ()),
+    "latest_summary": (SUMMARY, ()),
     "vehicle_metrics": (METRICS, ()),
     "stage_row_counts": (STAGE_COUNTS, ()),
     "staged_forces": (STAGED_FORCES, ()),
@@ -73,10 +76,9 @@ def day_range(start: str, end: str) -> list[str]:
 
 
 def select_days(lines: DataFrame, feed: str, days: Iterable[str]) -> DataFrame:
-    """The lines of ``feed`` filed in the given day folders (``raw/<feed>/<day>/``)."""
-    wanted = [dt.date.fromisoformat(d) for d in days]
-    in_feed = F.col("path").rlike(rf"(?:^|/)raw/{feed}/\d{{4}}-\d{{2}}-\d{{2}}/")
-    return lines.where(in_feed & folder_day("path").isin(wanted))
+    """The lines of ``feed`` filed in the given day folders (``raw/<feed>/<day>/``, prefixes that reach the scan)."""
+    folders = [F.col("path").startswith(f"raw/{feed}/{day}/") for day in days]
+    return lines.where(reduce(or_, folders, F.lit(False)))
 
 
 class Warehouse:
@@ -114,7 +116,7 @@ def run_days(
     staging, the quarantine of unusable lines and the row counts. Lines that
     are not well formed are written to ``quarantine`` with their reason;
     records with one mistyped field are still staged with that field null.
-    Row counts after every step are stored per day in ``stage_row_counts``.
+    Row counts are stored per day in ``stage_row_counts`` as each step ends.
     """
     days = sorted({str(d) for d in days})
     feeds = {"vehicle": vehicle_lines, "sensor": sensor_lines}
@@ -124,14 +126,29 @@ def run_days(
         feed: parse.parse_feed(select_days(lines, feed, days), FEED_SCHEMAS[feed]).persist(StorageLevel.MEMORY_AND_DISK)
         for feed, lines in feeds.items()
     }
+    try:
+        _run_steps(spark, records, days, warehouse)
+    finally:
+        for rec in records.values():
+            rec.unpersist()
+    return warehouse.read("summary", days)
+
+
+def _run_steps(spark: SparkSession, records: dict[str, DataFrame], days: list[str], warehouse: Warehouse) -> None:
+    """Write every table of the days; the row counts of a step are stored as soon as its tables are."""
     v_rec, s_rec = records["vehicle"], records["sensor"]
+    day_rows = spark.createDataFrame([(dt.date.fromisoformat(d),) for d in days], "date DATE")
+    counts: dict[str, DataFrame] = {}
+
+    def record(**step: DataFrame) -> None:
+        counts.update(step)
+        warehouse.replace("stage_row_counts", monitoring.stage_row_counts(counts, day_rows), days)
 
     bad = None
     for feed, rec in records.items():
         part = rec.select("date", F.lit(feed).alias("feed"), "path", "line", parse.line_reason().alias("reason"), "value")
         bad = part if bad is None else bad.unionByName(part)
     warehouse.replace("quarantine", bad.where(F.col("reason").isNotNull()), days)
-
     warehouse.replace("staged_vehicles", staging.stage_vehicle_records(v_rec), days)
     warehouse.replace("staged_sensors", staging.stage_sensor_records(s_rec), days)
     if "force" in records:
@@ -142,6 +159,14 @@ def run_days(
         warehouse.replace("staged_forces", forces, days)
     staged_v = warehouse.read("staged_vehicles", days)
     staged_s = warehouse.read("staged_sensors", days)
+    record(
+        vehicle_lines=monitoring.count_by_day(v_rec),
+        vehicle_flat=monitoring.flat_vehicle_count(v_rec),
+        vehicle_staged=monitoring.count_by_day(staged_v),
+        sensor_lines=monitoring.count_by_day(s_rec),
+        sensor_flat=monitoring.flat_sensor_count(s_rec),
+        sensor_staged=monitoring.count_by_day(staged_s),
+    )
 
     # The staged rows are stored now, so reading them twice is cheap and the
     # skew-proof count-and-semi-join plan is used.
@@ -149,27 +174,12 @@ def run_days(
     warehouse.replace("valid_sensors", quality.validate_sensors(staged_s), days)
     valid_v = warehouse.read("valid_vehicles", days)
     valid_s = warehouse.read("valid_sensors", days)
+    record(vehicle_valid=monitoring.count_by_day(valid_v), sensor_valid=monitoring.count_by_day(valid_s))
 
     warehouse.replace("summary", summary.summarize_vehicles(valid_v, valid_s), days)
     warehouse.replace("vehicle_metrics", summary.vehicle_metrics(valid_v, valid_s), days)
-
-    counts = {
-        "vehicle_lines": monitoring.count_by_day(v_rec),
-        "vehicle_flat": monitoring.flat_vehicle_count(v_rec),
-        "vehicle_staged": monitoring.count_by_day(staged_v),
-        "vehicle_valid": monitoring.count_by_day(valid_v),
-        "sensor_lines": monitoring.count_by_day(s_rec),
-        "sensor_flat": monitoring.flat_sensor_count(s_rec),
-        "sensor_staged": monitoring.count_by_day(staged_s),
-        "sensor_valid": monitoring.count_by_day(valid_s),
-        "joined": monitoring.joined_count(valid_v, valid_s),
-        "summary": monitoring.count_by_day(warehouse.read("summary", days)),
-    }
-    day_rows = spark.createDataFrame([(dt.date.fromisoformat(d),) for d in days], "date DATE")
-    warehouse.replace("stage_row_counts", monitoring.stage_row_counts(counts, day_rows), days)
-    for rec in records.values():
-        rec.unpersist()
-    return warehouse.read("summary", days)
+    summaries = monitoring.count_by_day(warehouse.read("summary", days))
+    record(joined=monitoring.joined_count(valid_v, valid_s), summary=summaries)
 
 
 def folder_days(*feeds: DataFrame) -> list[str]:
@@ -195,13 +205,20 @@ def backfill_days(
     start: str,
     end: str,
     warehouse: Warehouse,
+    force_lines: DataFrame | None = None,
+    days_at_once: int = 7,
 ) -> DataFrame:
     """Reprocess every day from ``start`` to ``end`` inclusive, each from its own folders.
 
     Days outside the range are untouched; days in range without files end up
     with empty tables. Running the same backfill twice stores the same state.
+    ``days_at_once`` days go through the steps together, so what a run keeps in
+    the cluster's memory does not grow with the range.
     """
-    return run_days(spark, vehicle_lines, sensor_lines, day_range(start, end), warehouse)
+    days = day_range(start, end)
+    for i in range(0, len(days), days_at_once):
+        run_days(spark, vehicle_lines, sensor_lines, days[i : i + days_at_once], warehouse, force_lines)
+    return warehouse.read("summary", days)
 
 
 def merge_summary_days(warehouse: Warehouse, new_rows: DataFrame, days: Iterable[str]) -> list:
@@ -215,6 +232,9 @@ def merge_summary_days(warehouse: Warehouse, new_rows: DataFrame, days: Iterable
     """
     days = sorted({str(d) for d in days})
     cols = SUMMARY.fieldNames()
+    # Stored first, so that the comparison and the merge both read it instead of computing it twice.
+    warehouse.replace("latest_summary", new_rows, days)
+    new_rows = warehouse.read("latest_summary", days)
     old = warehouse.read("summary", days).select("date", "bvrId", F.struct(*cols).alias("_old"))
     new = new_rows.select("date", "bvrId", F.struct(*cols).alias("_new"))
     both = F.col("_old").isNotNull() & F.col("_new").isNotNull()

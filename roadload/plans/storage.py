@@ -1,19 +1,17 @@
 """Table storage: day-partitioned Parquet with whole-day replacement.
 
-Tables live under a root as ``<root>/<table>/date=<day>/<partition cols>/``.
-A day is always replaced whole: the new day is written below a hidden
-``_pending`` folder (names starting with ``_`` are invisible to readers) and
-then renamed into place, after the previous version of the day has been
-renamed into ``_superseded/<run>``. Readers therefore see the old day or the
-new day, never a mix, and nothing is deleted by the library; superseded days
-are left for the operator's retention policy. Reads always pass the declared
-schema, so partition values such as serial ``007`` stay text and an empty
-table reads as an empty, typed frame.
+Every write goes to a folder of its own, ``<table>/version=<id>/date=<day>/...``, and counts only once a small pointer
+file in ``<table>/_pointers`` names it, as the last step. For each day readers take the newest version that a pointer
+names. So a reader sees the old day or the new one, whenever it looks and wherever a writer stopped, and neither readers
+nor writers ever move or delete a file. ``replaced_folders`` lists what no reader needs any more, for a retention job.
+Reads always pass the declared schema, so partition values such as serial ``007`` stay text and an empty table reads as
+an empty, typed frame.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import json
+import time
 import uuid
 from collections.abc import Iterable, Sequence
 
@@ -25,11 +23,13 @@ from pyspark.sql import types as T
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
-    A session without one falls back to a folder below its SQL warehouse
-    (``spark.sql.warehouse.dir``), which on a cluster is shared storage too.
+    A local session without one uses a folder below its SQL warehouse. On a cluster that could be a machine's own disk,
+    so a session without the setting fails there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_roadload_checkpoints"
     return root.rstrip("/")
 
@@ -56,41 +56,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    parent = d.getParent()
-    if not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(s, d):
-        raise RuntimeError(f"could not move {src} to {dst}")
-
-
-def complete_interrupted_swaps(spark: SparkSession, table: str) -> int:
-    """Finish whole-folder swaps that stopped between their two renames; returns how many.
-
-    A swap first moves the live folder aside and then renames the new one into
-    place. If a run stopped in between, the folder is missing while its new
-    version waits, complete, under ``_pending``; it is renamed into place
-    here. Pending folders whose live folder exists are left alone: a later run
-    may already have replaced that folder with newer data.
-    """
-    fs, pending = _fs(spark, f"{table}/_pending")
-    if not fs.exists(pending):
-        return 0
-    done = 0
-    for run in fs.listStatus(pending):
-        if not run.isDirectory():
-            continue
-        for child in fs.listStatus(run.getPath()):
-            name = child.getPath().getName()
-            if not child.isDirectory() or "=" not in name:
-                continue
-            live = f"{table}/{name}"
-            if not path_exists(spark, live):
-                _rename(spark, child.getPath().toString(), live)
-                done += 1
-    return done
+def _versions(spark: SparkSession, table: str) -> list[tuple[str, list[str], list[str]]]:
+    """Finished versions, newest first: (version, partition folders it replaces, those of them that have rows)."""
+    fs, folder = _fs(spark, f"{table}/_pointers")
+    if not fs.exists(folder):
+        return []
+    found = []
+    for name in sorted((x.getPath().getName() for x in fs.listStatus(folder)), reverse=True):
+        if name.endswith(".json"):
+            _, path = _fs(spark, f"{table}/_pointers/{name}")
+            stream = fs.open(path)
+            try:
+                pointer = json.loads(bytes(stream.readAllBytes()))
+            finally:
+                stream.close()
+            found.append((name.removesuffix(".json"), pointer["replaced"], pointer["filled"]))
+    return found
+
+
+def _live_folders(spark: SparkSession, table: str) -> dict[str, str | None]:
+    """For each partition folder such as ``date=2031-05-05``, the path of its newest version; None if that is empty."""
+    live: dict[str, str | None] = {}
+    for version, replaced, filled in _versions(spark, table):
+        for name in replaced:
+            live.setdefault(name, f"{table}/version={version}/{name}" if name in filled else None)
+    return live
+
+
+def replaced_folders(spark: SparkSession, table: str) -> list[str]:
+    """Paths below ``table`` that finished versions have replaced. Delete them once no running job still reads them."""
+    live = set(_live_folders(spark, table).values())
+    every = [f"{table}/version={v}/{name}" for v, _, filled in _versions(spark, table) for name in filled]
+    return sorted(x for x in every if x not in live and path_exists(spark, x))
 
 
 def replace_partitions(
@@ -104,16 +101,13 @@ def replace_partitions(
     """Replace the ``column=<value>`` folders of ``table`` for the given values with ``df``'s rows.
 
     Every listed value is replaced whole, including values for which ``df``
-    has no rows (their folder ends up empty); rows with other values are not
-    written. The new folders are written hidden, then renamed into place.
+    has no rows (they end up empty); rows with other values are not written.
     """
     spark = df.sparkSession
     values = sorted({str(v) for v in values})
     if not values:
         return
-    complete_interrupted_swaps(spark, table)
-    run = uuid.uuid4().hex[:12]
-    pending = f"{table}/_pending/{run}"
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
     # Rebalance on the folder columns: about one file per folder, with
     # adaptive execution splitting any folder that is too large for one task.
     # Rows are sorted by ``sort_by`` inside each file (vehicle order), which
@@ -124,18 +118,24 @@ def replace_partitions(
         .sortWithinPartitions(column, *partition_cols, *sort_by)
         .write.mode("errorifexists")
         .partitionBy(column, *partition_cols)
-        .parquet(pending)
+        .parquet(f"{table}/version={version}")
     )
-    for value in values:
-        live = f"{table}/{column}={value}"
-        new = f"{pending}/{column}={value}"
-        if path_exists(spark, live):
-            _rename(spark, live, f"{table}/_superseded/{run}/{column}={value}")
-        if path_exists(spark, new):
-            _rename(spark, new, live)
-        else:
-            fs, p = _fs(spark, live)
-            fs.mkdirs(p)
+    fs, folder = _fs(spark, f"{table}/version={version}")
+    filled = sorted(x.getPath().getName() for x in fs.listStatus(folder) if x.isDirectory() and "=" in x.getPath().getName())
+    _publish(spark, table, version, {"replaced": [f"{column}={v}" for v in values], "filled": filled})
+
+
+def _publish(spark: SparkSession, table: str, version: str, pointer: dict) -> None:
+    """Write the version's pointer under another name and rename that one file, so that it is never half there."""
+    fs, draft = _fs(spark, f"{table}/_pointers/{version}.draft")
+    stream = fs.create(draft, False)
+    try:
+        stream.write(bytearray(json.dumps(pointer).encode()))
+    finally:
+        stream.close()
+    _, final = _fs(spark, f"{table}/_pointers/{version}.json")
+    if not fs.rename(draft, final):
+        raise RuntimeError(f"could not publish version {version} of {table}")
 
 
 def replace_days(
@@ -160,13 +160,20 @@ def read_days(
 ) -> DataFrame:
     """Read a stored table with its declared schema, optionally only some days.
 
-    The day filter is on the ``date`` partition column, so only those folders
-    are listed and scanned.
+    Only the folders of those days are listed and scanned. Rows that ``append_rows`` added are read too.
     """
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], schema)
-    complete_interrupted_swaps(spark, table)
-    df = spark.read.schema(schema).option("basePath", table).parquet(table)
-    if days is not None:
-        df = df.where(F.col("date").isin([dt.date.fromisoformat(str(d)) for d in sorted({str(d) for d in days})]))
-    return df.select(*schema.fieldNames())
+    wanted = None if days is None else {f"date={d}" for d in days}
+    live = [x for name, x in _live_folders(spark, table).items() if x and (wanted is None or name in wanted)]
+    versioned = T.StructType([*schema.fields, T.StructField("version", T.StringType())])
+    found = spark.createDataFrame([], schema)
+    if live:
+        found = spark.read.schema(versioned).option("basePath", table).parquet(*live).select(*schema.fieldNames())
+    if path_exists(spark, table):
+        fs, folder = _fs(spark, table)
+        names = [x.getPath().getName() for x in fs.listStatus(folder) if x.isDirectory()]
+        names = [x for x in names if "=" in x and not x.startswith("version=") and (wanted is None or x in wanted)]
+        if names:
+            paths = [f"{table}/{x}" for x in names]
+            added = spark.read.schema(schema).option("basePath", table).parquet(*paths).select(*schema.fieldNames())
+            found = found.unionByName(added) if live else added
+    return found

@@ -10,12 +10,16 @@ for feeds without a declared schema.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadload.functions.columns import JSON_OPTIONS
-
-MAX_DEPTH = 64
+from roadload.plans.storage import require_checkpoint_dir
 
 
 def _kind(t: Column) -> Column:
@@ -63,7 +67,10 @@ def exemplar_schema_paths(exemplars: DataFrame) -> DataFrame:
         "schema_type", "document", F.lit("").alias("path"), F.lit("$").alias("jpath"), F.parse_json("document").alias("v")
     )
     found = []
-    for _ in range(MAX_DEPTH):
+    require_checkpoint_dir(exemplars.sparkSession)
+    for depth in count(1):  # one step for each level of nesting, until none is left
+        if depth % 8 == 0:  # keeps the plan short, however deep a document is
+            level = level.checkpoint()
         typed = level.select(
             "schema_type", "document", "path", "jpath", "v", _kind(F.schema_of_variant("v")).alias("kind")
         )
@@ -142,3 +149,46 @@ def scan_with_exemplar(lines: DataFrame, exemplars: DataFrame, schema_type: str)
     return lines.select("path", "line", F.from_json("value", ddl, JSON_OPTIONS).alias("r")).select(
         "path", "line", "r.*"
     )
+
+
+def read_values(records: DataFrame, exemplars: DataFrame, schema_type: str) -> DataFrame:
+    """What the schema of an example document reads from each line: (path, line, date, is_record, record, n_values).
+
+    ``records`` are parsed lines. ``record`` is JSON text and ``n_values`` the number of scalars in it; both are null
+    for a line that is no record. Text fields take only text, so a number or object there reads as null.
+    """
+    ddl = infer_exemplar_ddl(exemplars, schema_type)
+    schema = T.StructType.fromDDL(ddl.removeprefix("STRUCT<").removesuffix(">")) if ddl.startswith("STRUCT<") else None
+    if schema is None:
+        raise ValueError(f"the exemplar {schema_type!r} is no JSON object")
+    value = F.when(F.col("is_record"), F.try_parse_json("value"))
+    read = _read_as(value, schema)
+    return records.select(
+        "path", "line", "date", "is_record", F.when(F.col("is_record"), F.to_json(read)).alias("record"),
+        F.when(F.col("is_record"), _scalars(read, schema)).cast("long").alias("n_values"),
+    )
+
+
+def _read_as(value: Column, kind: T.DataType) -> Column:
+    """A variant as the given type; a value of another kind is null."""
+    if isinstance(kind, T.StructType):
+        fields = [_read_as(F.try_variant_get(value, f"$['{x.name}']", "variant"), x.dataType).alias(x.name) for x in kind]
+        return F.when(F.schema_of_variant(value).startswith("OBJECT"), F.struct(*fields))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(F.try_variant_get(value, "$", "array<variant>"), lambda x: _read_as(x, kind.elementType))
+    found = F.schema_of_variant(value)
+    number = found.startswith("DECIMAL") | found.isin("BIGINT", "DOUBLE", "FLOAT")
+    fits = {"string": found == "STRING", "boolean": found == "BOOLEAN", "bigint": found == "BIGINT"}
+    name = kind.simpleString()
+    return F.when(fits.get(name, number), F.try_variant_get(value, "$", name))
+
+
+def _scalars(value: Column, kind: T.DataType) -> Column:
+    """How many scalars that are not null a value holds at any depth."""
+    if isinstance(kind, T.StructType):
+        counts = [_scalars(value.getField(x.name), x.dataType) for x in kind]
+        return reduce(add, counts, F.lit(0))
+    if isinstance(kind, T.ArrayType):
+        total = F.aggregate(value, F.lit(0), lambda n, x: n + _scalars(x, kind.elementType))
+        return F.coalesce(total, F.lit(0))
+    return value.isNotNull().cast("int")

@@ -22,23 +22,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_feed_table(spark: SparkSession, tables_dir: str, feed: str, *, min_partitions: int | None = None) -> DataFrame:
+def read_feed_table(spark: SparkSession, tables_dir: str, feed: str, *, partitions: int | None = None) -> DataFrame:
     """The tabulated lines of one feed (``vehicle``, ``sensor`` or ``force``).
 
     Parsing JSON is the heaviest step of every job, and it runs in the scan's
     tasks. A feed table stored as a few large row groups would give only a
-    few such tasks, so when the scan has fewer partitions than
-    ``min_partitions`` (default: the cluster's default parallelism) the lines
-    are spread round-robin first. A large table already has many splits and
-    is read as it is, without that shuffle.
+    few such tasks. With ``partitions``, or else the session's setting
+    ``roadload.feed.partitions``, the lines are first spread round-robin over
+    so many tasks. Without either the table is read as it is, which is right
+    for tables with many row groups.
     """
     if feed not in FEEDS:
         raise ValueError(f"unknown feed {feed!r}; expected one of {FEEDS}")
     lines = read_table(spark, tables_dir, f"{feed}_feed").select("path", "line", "value")
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < wanted:
-        lines = lines.repartition(wanted)
-    return lines
+    partitions = partitions or int(spark.conf.get("roadload.feed.partitions", "0"))
+    return lines.repartition(partitions) if partitions else lines
 
 
 def split_file_lines(files: DataFrame, *, path_prefix: str | None = None) -> DataFrame:
@@ -55,7 +53,7 @@ def split_file_lines(files: DataFrame, *, path_prefix: str | None = None) -> Dat
                 F.col("path")
             ),
         )
-    body = F.regexp_replace("value", r"\n$", "")
+    body = F.regexp_replace("value", r"\n\z", "")
     parts = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n"))
     lines = files.select("path", F.posexplode(parts).alias("pos", "value"))
     return lines.select("path", (F.col("pos") + 1).cast("bigint").alias("line"), "value")
@@ -89,13 +87,11 @@ def qualified_path(spark: SparkSession, path: str) -> str:
 def scan_day_files(lines: DataFrame, feed: str, day: str) -> DataFrame:
     """The lines of one feed whose path lies in the ``raw/<feed>/<day>/`` folder.
 
-    The match is on whole path segments, so a day string elsewhere in the
-    path (a file name, a later day's folder) does not select the line. A day
-    without files gives an empty frame with the line schema.
+    ``path`` is relative, as in the feed tables, so the filter is a prefix that
+    Parquet's statistics can use. A day without files gives an empty frame with
+    the line schema.
     """
-    folder = f"raw/{feed}/{day}/"
-    p = F.col("path")
-    return lines.where(p.startswith(folder) | p.contains("/" + folder)).select("path", "line", "value")
+    return lines.where(F.col("path").startswith(f"raw/{feed}/{day}/")).select("path", "line", "value")
 
 
 def day_folder_of(feed: str) -> str:
@@ -108,5 +104,5 @@ def day_folder_of(feed: str) -> str:
 DAY_FOLDER_LINES_SQL = """
 SELECT path, line, value
 FROM vehicle_feed
-WHERE path LIKE 'raw/vehicle/2031-05-05/%' OR path LIKE '%/raw/vehicle/2031-05-05/%'
+WHERE path LIKE 'raw/vehicle/2031-05-05/%'
 """

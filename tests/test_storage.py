@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from roadload.plans import pipeline
 from roadload.plans.storage import read_days, replace_days
 from roadload.sources.schemas import STAGED_SENSORS
@@ -135,30 +137,37 @@ def test_stored_backfill_equals_summary(spark, data_dir):
     assert one_day == [r for r in stored if str(r[0]) == "2031-05-06"]
 
 
-def test_interrupted_swap_is_completed_on_read(spark, scratch):
+def serials(spark, table):
+    return sorted(r.serialNumber for r in read_days(spark, table, STAGED_SENSORS).collect())
+
+
+def test_a_version_counts_only_once_its_pointer_is_written(spark, scratch, monkeypatch):
     from roadload.plans import storage
 
-    table = f"{scratch}/t"
-    parts = ["num_axles", "serialNumber"]
+    table, parts, publish = f"{scratch}/t", ["num_axles", "serialNumber"], storage._publish
     replace_days(staged_sensor_rows(spark, "2031-05-05", ["007"]), table, ["2031-05-05"], parts)
-    # Simulate a run that stopped after moving the live day aside but before moving the new one in.
-    original = storage._rename
-    calls = []
-
-    def stop_after_first(spark_, src, dst):
-        calls.append(dst)
-        if len(calls) == 2:
-            raise RuntimeError("stopped")
-        original(spark_, src, dst)
-
-    storage._rename = stop_after_first
-    try:
-        try:
-            replace_days(staged_sensor_rows(spark, "2031-05-05", ["009"]), table, ["2031-05-05"], parts)
-        except RuntimeError:
-            pass
-    finally:
-        storage._rename = original
-    assert not storage.path_exists(spark, f"{table}/date=2031-05-05")
-    got = [r.serialNumber for r in read_days(spark, table, STAGED_SENSORS).collect()]
-    assert got == ["009"]
+    seen = []
+
+    def stop(*args):
+        seen.append(serials(spark, table))  # a reader in the middle of the replacement
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(storage, "_publish", stop)
+    for new in (["008"], ["009"]):
+        with pytest.raises(RuntimeError):
+            replace_days(staged_sensor_rows(spark, "2031-05-05", new), table, ["2031-05-05"], parts)
+    assert seen == [["007"], ["007"]] and serials(spark, table) == ["007"]
+    monkeypatch.setattr(storage, "_publish", publish)
+    replace_days(staged_sensor_rows(spark, "2031-05-05", ["010"]), table, ["2031-05-05"], parts)
+    assert serials(spark, table) == ["010"]
+    assert len(storage.replaced_folders(spark, table)) == 1
+    replace_days(staged_sensor_rows(spark, "2031-05-06", ["010"]), table, ["2031-05-05"], parts)
+    assert serials(spark, table) == []
+
+
+def test_a_days_run_reads_only_its_folder(spark, data_dir):
+    from roadload.sources.feeds import read_table
+
+    lines = pipeline.select_days(read_table(spark, f"{data_dir}/sf0.001", "vehicle_feed"), "vehicle", ["2031-05-05"])
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "StringStartsWith(path,raw/vehicle/2031-05-05/)" in plan
