@@ -28,14 +28,14 @@ def read_feed_table(spark: SparkSession, tables_dir: str, feed: str, *, partitio
     Parsing JSON is the heaviest step of every job, and it runs in the scan's
     tasks. A feed table stored as a few large row groups would give only a
     few such tasks. With ``partitions``, or else the session's setting
-    ``roadload.feed.partitions``, the lines are first spread round-robin over
+    ``spark.roadload.feed.partitions``, the lines are first spread round-robin over
     so many tasks. Without either the table is read as it is, which is right
     for tables with many row groups.
     """
     if feed not in FEEDS:
         raise ValueError(f"unknown feed {feed!r}; expected one of {FEEDS}")
     lines = read_table(spark, tables_dir, f"{feed}_feed").select("path", "line", "value")
-    partitions = partitions or int(spark.conf.get("roadload.feed.partitions", "0"))
+    partitions = partitions or int(spark.conf.get("spark.roadload.feed.partitions", "0"))
     return lines.repartition(partitions) if partitions else lines
 
 
