@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadload.functions.columns import folder_day
-from roadload.operators import explore, flatten, models, monitoring, parse, quality, staging, summary, traffic
+from roadload.operators import explore, flatten, models, monitoring, parse, pavement, quality, staging, summary, traffic
 from roadload.plans import pipeline
 from roadload.plans.storage import new_run_root
 from roadload.sources import exemplar
@@ -366,6 +366,41 @@ def force_area_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.force_area_summary(stage_force_records(spark, tables_dir))
 
 
+# Loads and the road
+
+
+def wheel_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each wheel's load, contact area, contact pressure and the deflection under it."""
+    return pavement.wheel_passages(*(_records(spark, tables_dir, f) for f in ("vehicle", "sensor", "force")))
+
+
+def pavement_strength_by_lane(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lane's deflection under a standard wheel at a standard temperature."""
+    wheels = pavement.matched_wheels(_records(spark, tables_dir, "vehicle"), _records(spark, tables_dir, "sensor"))
+    return pavement.pavement_strength_by_lane(wheels)
+
+
+def pavement_damage_by_lane(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily and accumulated wear of each lane in standard axles."""
+    return pavement.pavement_damage_by_lane(_records(spark, tables_dir, "vehicle"))
+
+
+def axle_group_overloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vehicle's axle groups against their legal load."""
+    return pavement.axle_group_overloads(_records(spark, tables_dir, "vehicle"))
+
+
+def calibrate_deflection_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much deeper or shallower each deflection sensor reads than its neighbours."""
+    return pavement.calibrate_deflection_sensors(_records(spark, tables_dir, "sensor", with_digest=True))
+
+
+def current_vehicle_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current record of each vehicle after all re-sends and corrections."""
+    records = _records(spark, tables_dir, "vehicle", with_digest=True)
+    return pavement.current_vehicle_records(records, read_table(spark, tables_dir, "feed_files"))
+
+
 # Feed monitoring
 
 
