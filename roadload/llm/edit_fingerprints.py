@@ -116,6 +116,8 @@ def with_edited(docs: DataFrame, per_range: int = 8192) -> DataFrame:
     """
     starts = range_starts(docs, "doc_id", per_range)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), range_of(F.col("doc_id"), starts).alias("at"))
+    # Before the shuffle: Spark forgets how rows are partitioned after a Python function, and would shuffle them again.
+    rows = rows.withColumn("fingerprint", edit_fingerprint(F.col("text")))
     part, last = F.col("at.part"), max(0, len(starts) - 1)
 
     def place(part: Column, lap: int) -> Column:
@@ -123,15 +125,14 @@ def with_edited(docs: DataFrame, per_range: int = 8192) -> DataFrame:
 
     before = F.when(part > 0, place(part - 1, 1)).otherwise(place(F.lit(last), 2))
     places = F.when(F.col("at.opens"), F.array(place(part, 0), before)).otherwise(F.array(place(part, 0)))
-    rows = rows.select("doc_id", "text", F.inline(places))
+    rows = rows.select("doc_id", "text", "fingerprint", F.inline(places))
     order = Window.partitionBy("part").orderBy("lap", "doc_id", "text")
     size, other = F.char_length("text"), F.lead("text").over(order)
-    rows = rows.withColumns({"n_chars": size.cast("long"), "other": other})
+    following = F.lead("fingerprint").over(order)
+    rows = rows.withColumns({"n_chars": size.cast("long"), "other": other, "next_fingerprint": following}).filter("lap = 0")
     moved = F.floor(size / 4).cast("int")
     rows = rows.withColumn(
         "edited", F.concat(F.substring("text", F.lit(1), size - moved), F.substring("other", F.lit(1), moved))
     )
-    rows = rows.withColumn("fingerprint", edit_fingerprint(F.col("text")))
-    rows = rows.withColumn("next_fingerprint", F.lead("fingerprint").over(order)).filter("lap = 0")
     rows = rows.withColumn("edited_fingerprint", edit_fingerprint(F.col("edited")))
     return rows.select("doc_id", "n_chars", "edited", "fingerprint", "edited_fingerprint", "next_fingerprint")
