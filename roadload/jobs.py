@@ -10,11 +10,13 @@ a fresh run folder, see ``roadload.plans.storage``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadload.functions.columns import folder_day
-from roadload.operators import explore, flatten, models, monitoring, parse, pavement, quality, staging, summary, traffic
+from roadload.operators import drift, explore, flatten, models, monitoring, parse, pavement, quality, staging, summary, traffic
 from roadload.plans import pipeline
 from roadload.plans.storage import new_run_root
 from roadload.sources import exemplar
@@ -24,6 +26,9 @@ from roadload.sources.schemas import FEED_SCHEMAS, SENSOR_STAGE_DDL
 FIRST_DAY = "2031-05-05"
 LAST_DAY = "2031-05-18"
 
+# The example document of each feed.
+EXEMPLARS = {"vehicle": "cvr_schema", "sensor": "acc_schema", "force": "bvr_schema"}
+
 
 def _feed(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     return read_feed_table(spark, tables_dir, feed)
@@ -68,9 +73,8 @@ def exemplar_schema_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_with_exemplar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of the three feeds, read with the schema that its feed's example document implies."""
     exemplars = read_table(spark, tables_dir, "feed_exemplars")
-    schemas = {"vehicle": "cvr_schema", "sensor": "acc_schema", "force": "bvr_schema"}
     found = None
-    for feed, name in schemas.items():
+    for feed, name in EXEMPLARS.items():
         records = parse.parse_feed(_feed(spark, tables_dir, feed), FEED_SCHEMAS[feed])
         rows = exemplar.read_values(records, exemplars, name).select(F.lit(feed).alias("feed"), "*")
         found = rows if found is None else found.unionByName(rows)
@@ -135,7 +139,7 @@ def validate_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged waveforms with a real dip on axles reporting one or two wheels."""
-    return quality.validate_sensors(stage_sensors(spark, tables_dir))
+    return quality.valid_sensors_of(_feed(spark, tables_dir, "sensor"))
 
 
 def vehicle_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,7 +178,7 @@ def patch_waveform_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def summarize_by_event_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-vehicle summary over all folders pooled, dated by the measurement day."""
     v = quality.validate_vehicles(staging.stage_vehicles(_feed(spark, tables_dir, "vehicle"), pool_days=True))
-    s = quality.validate_sensors(staging.stage_sensors(_feed(spark, tables_dir, "sensor"), pool_days=True))
+    s = quality.valid_sensors_of(_feed(spark, tables_dir, "sensor"), pool_days=True)
     return summary.summarize_by_bvr(v, s)
 
 
@@ -188,8 +192,10 @@ def list_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metric_scatter(spark: SparkSession, tables_dir: str, day: str = FIRST_DAY, x: str = "average_GVW",
                    y: str = "average_speed", axle_count: int | str = 2) -> DataFrame:
-    """One day's points for two metrics, optionally for one axle class."""
-    return explore.metric_scatter(vehicle_metrics(spark, tables_dir), day, x, y, axle_count)
+    """One day's points for two metrics, optionally for one axle class. Only that day's folders are read."""
+    v, s = (pipeline.select_days(_feed(spark, tables_dir, f), f, [day]) for f in ("vehicle", "sensor"))
+    metrics = summary.vehicle_metrics(quality.validate_vehicles(staging.stage_vehicles(v)), quality.valid_sensors_of(s))
+    return explore.metric_scatter(explore.materialize(metrics), day, x, y, axle_count)
 
 
 def metric_distribution(spark: SparkSession, tables_dir: str, metric: str = "average_wheel_weight",
@@ -262,7 +268,8 @@ def deflection_load_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deflection_predictor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted mean deflection of every vehicle from a model fit on the training split."""
-    feats = models.deflection_features(validate_vehicles(spark, tables_dir), vehicle_metrics(spark, tables_dir))
+    valid = explore.materialize(validate_vehicles(spark, tables_dir))  # read twice below
+    feats = models.deflection_features(valid, summary.vehicle_metrics(valid, validate_sensors(spark, tables_dir)))
     pred, _ = models.deflection_predictor(feats)
     return pred
 
@@ -428,11 +435,22 @@ def duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: line kinds, repeats, size agreement and lateness."""
-    classified = None
-    for f in ("vehicle", "sensor", "force"):
-        c = parse.classify_lines(_feed(spark, tables_dir, f), f, with_digest=True)
-        classified = c if classified is None else classified.unionByName(c)
-    return monitoring.feed_file_quality(read_table(spark, tables_dir, "feed_files"), classified)
+    feeds = {f: _feed(spark, tables_dir, f) for f in ("vehicle", "sensor", "force")}
+    classified = reduce(DataFrame.unionByName, (parse.classify_lines(lines, f) for f, lines in feeds.items()))
+    lines = reduce(DataFrame.unionByName, (x.withColumn("feed", F.lit(f)) for f, x in feeds.items()))
+    return monitoring.feed_file_quality(read_table(spark, tables_dir, "feed_files"), classified, lines)
+
+
+def feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New fields, unused fields and ill-fitting values of the feeds, against their example documents."""
+    names = F.create_map(*[F.lit(x) for feed, name in EXEMPLARS.items() for x in (name, feed)])
+    leaves = exemplar.exemplar_schema_paths(read_table(spark, tables_dir, "feed_exemplars")).select(
+        names[F.col("schema_type")].alias("feed"), F.col("path").alias("field_path"), F.col("type").alias("exemplar_type")
+    )
+    places = [
+        drift.scalars_by_place(_records(spark, tables_dir, feed)).withColumn("feed", F.lit(feed)) for feed in EXEMPLARS
+    ]
+    return drift.feed_schema_drift(reduce(DataFrame.unionByName, places), leaves.where(F.col("feed").isNotNull()))
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -486,3 +504,14 @@ def upsert_vehicle_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     v, s = _feed(spark, tables_dir, "vehicle"), _feed(spark, tables_dir, "sensor")
     pipeline.upsert_vehicle_summary(spark, v, s, pipeline.folder_days(v, s), wh)
     return wh.read("summary")
+
+
+def restate_late_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every day's summary as its daily run saw it, then rerun the days with late files and report what changed."""
+    wh = _warehouse(spark, "restate")
+    v, s = _feed(spark, tables_dir, "vehicle"), _feed(spark, tables_dir, "sensor")
+    late = pipeline.late_files(read_table(spark, tables_dir, "feed_files"))
+    on_time = [x.join(late, "path", "left_anti").select(*x.columns) for x in (v, s)]
+    days = pipeline.folder_days(v, s)
+    wh.replace("summary", pipeline.summaries_of(*on_time, days), days)
+    return pipeline.restate_late_days(v, s, late, wh)

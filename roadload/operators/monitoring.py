@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadload.functions.columns import folder_day, iso_utc_date, size_or_null, size_or_zero
+from roadload.functions.columns import digest, folder_day, iso_utc_date, size_or_null, size_or_zero
 from roadload.operators.traffic import first_record_per_vehicle
 
 
@@ -107,30 +107,28 @@ def duplicate_records(feeds: dict[str, DataFrame]) -> DataFrame:
     return agg.where(F.col("n_lines") > 1)
 
 
-def feed_file_quality(files: DataFrame, classified: DataFrame) -> DataFrame:
+def feed_file_quality(files: DataFrame, classified: DataFrame, lines: DataFrame) -> DataFrame:
     """Per landed file: line counts by kind, repeats, size agreement and lateness.
 
-    ``classified`` is the union of ``parse.classify_lines`` over the feeds,
-    with ``line_digest``. A repeat is a line whose exact text already occurs
-    at a lower ``(path, line)`` in the same feed and day folder.
+    ``classified`` is the union of ``parse.classify_lines`` over the feeds and
+    ``lines`` that of their raw lines with ``feed``. A repeat is a line whose
+    exact text already occurs at a lower ``(path, line)`` in the same feed and
+    day folder; this needs no parsing, so it is counted from the raw lines.
     """
-    lines = classified.select(
+    checked = classified.select(
         "feed",
         "path",
-        "line",
-        "date",
-        "line_digest",
         (F.col("reason") == "blank").alias("_blank"),
         F.col("reason").isNotNull().alias("_bad"),
         (F.octet_length("value") + 1).alias("_bytes"),
     )
     firsts = (
-        lines.groupBy("feed", "date", "line_digest")
+        lines.groupBy("feed", folder_day("path").alias("date"), digest("value").alias("line_digest"))
         .agg(F.min(F.struct("path", "line")).alias("_f"))
         .groupBy("feed", F.col("_f.path").alias("path"))
         .agg(F.count(F.lit(1)).alias("_firsts"))
     )
-    per_file = lines.groupBy("feed", "path").agg(
+    per_file = checked.groupBy("feed", "path").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(F.col("_blank"), F.lit(1))).alias("n_blank"),
         F.count(F.when(F.col("_bad") & ~F.col("_blank"), F.lit(1))).alias("n_bad"),

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadload.operators.staging import stage_sensors
 from roadload.sources.schemas import STAGED_SENSOR_COLUMNS, STAGED_VEHICLE_COLUMNS
 
 # Defaults of the daily checks: axle classes 1 to 6 are judged, a
@@ -100,6 +101,11 @@ def validate_sensors(
     return staged.where(dip_passes(threshold, wheel_counts)).select(*STAGED_SENSOR_COLUMNS)
 
 
+def valid_sensors_of(lines: DataFrame, *, pool_days: bool = False) -> DataFrame:
+    """Raw sensor lines to valid waveforms; those without a real dip are dropped before anything is shuffled."""
+    return validate_sensors(stage_sensors(lines, pool_days=pool_days, only=dip_passes()))
+
+
 def sensor_rejections(
     staged: DataFrame,
     *,

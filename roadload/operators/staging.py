@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadload.operators.flatten import (
@@ -102,24 +102,37 @@ def stage_vehicles(
     return stage_vehicle_records(records, key=key, keep_empty=keep_empty)
 
 
-def stage_sensor_records(records: DataFrame, *, key: Sequence[str] = SENSOR_KEY, keep_empty: bool = False) -> DataFrame:
+def stage_sensor_records(
+    records: DataFrame, *, key: Sequence[str] = SENSOR_KEY, keep_empty: bool = False, only: Column | None = None
+) -> DataFrame:
     """Parsed sensor records (``parse_feed`` with ``SENSOR_STAGE_DDL``) to staged waveform rows.
 
     Only the first notification is exploded, for the same reason as the first
     temperature sensor in vehicle staging, unless ``key`` has a notification
     column.
+
+    ``only`` keeps the waveforms that pass a condition, before they are
+    shuffled. It may use key columns, ``def_pos`` and ``def_neg``: equal
+    waveforms agree in them, so the result is that of filtering afterwards.
     """
     first_only = not {"notificationType", "title", "message"} & {*key}
     flat = flatten_sensor_deflections(records, first_notification_only=first_only, keep_empty=keep_empty)
+    if only is not None:
+        flat = flat.where(only)
     return dedup_sensor_waveforms(flat, key)
 
 
 def stage_sensors(
-    lines: DataFrame, *, key: Sequence[str] = SENSOR_KEY, keep_empty: bool = False, pool_days: bool = False
+    lines: DataFrame,
+    *,
+    key: Sequence[str] = SENSOR_KEY,
+    keep_empty: bool = False,
+    pool_days: bool = False,
+    only: Column | None = None,
 ) -> DataFrame:
-    """Raw sensor lines to staged waveform rows with extrema, per day folder."""
+    """Raw sensor lines to staged waveform rows with extrema, per day folder (``only``: see ``stage_sensor_records``)."""
     records = parse_feed(lines, SENSOR_STAGE_DDL, pool_days=pool_days)
-    return stage_sensor_records(records, key=key, keep_empty=keep_empty)
+    return stage_sensor_records(records, key=key, keep_empty=keep_empty, only=only)
 
 
 def distinct_line_rows(rows: DataFrame, row_key: Sequence[str]) -> DataFrame:

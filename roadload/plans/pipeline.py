@@ -18,7 +18,7 @@ from functools import reduce
 from operator import or_
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -216,9 +216,22 @@ def backfill_days(
     the cluster's memory does not grow with the range.
     """
     days = day_range(start, end)
+    run_day_groups(spark, vehicle_lines, sensor_lines, days, warehouse, force_lines, days_at_once)
+    return warehouse.read("summary", days)
+
+
+def run_day_groups(
+    spark: SparkSession,
+    vehicle_lines: DataFrame,
+    sensor_lines: DataFrame,
+    days: list[str],
+    warehouse: Warehouse,
+    force_lines: DataFrame | None = None,
+    days_at_once: int = 7,
+) -> None:
+    """``run_days`` over any number of days, ``days_at_once`` at a time."""
     for i in range(0, len(days), days_at_once):
         run_days(spark, vehicle_lines, sensor_lines, days[i : i + days_at_once], warehouse, force_lines)
-    return warehouse.read("summary", days)
 
 
 def merge_summary_days(warehouse: Warehouse, new_rows: DataFrame, days: Iterable[str]) -> list:
@@ -264,8 +277,51 @@ def upsert_vehicle_summary(
 ) -> list:
     """Rerun the given days from their folders and merge their summaries into the summary table."""
     days = sorted({str(d) for d in days})
-    v_lines = select_days(vehicle_lines, "vehicle", days)
-    s_lines = select_days(sensor_lines, "sensor", days)
-    valid_v = quality.validate_vehicles(staging.stage_vehicles(v_lines))
-    valid_s = quality.validate_sensors(staging.stage_sensors(s_lines))
-    return merge_summary_days(warehouse, summary.summarize_vehicles(valid_v, valid_s), days)
+    return merge_summary_days(warehouse, summaries_of(vehicle_lines, sensor_lines, days), days)
+
+
+def summaries_of(vehicle_lines: DataFrame, sensor_lines: DataFrame, days: Iterable[str]) -> DataFrame:
+    """The vehicle summaries of the given days, computed from the lines in their folders."""
+    days = list(days)
+    valid_v = quality.validate_vehicles(staging.stage_vehicles(select_days(vehicle_lines, "vehicle", days)))
+    return summary.summarize_vehicles(valid_v, quality.valid_sensors_of(select_days(sensor_lines, "sensor", days)))
+
+
+def late_files(files: DataFrame, run_hour: int = 7) -> DataFrame:
+    """``path`` and day (``date``) of vehicle and sensor files that landed after their day's run.
+
+    The run of a day starts at ``run_hour`` UTC on the day after it.
+    """
+    listed = files.where(F.col("feed").isin("vehicle", "sensor")).select("path", folder_day("path").alias("date"), "landed_at")
+    run_at = (F.unix_date("date").cast("bigint") * 24 + 24 + run_hour) * 3_600_000_000
+    return listed.where(F.unix_micros("landed_at") > run_at).select("path", "date")
+
+
+def restate_late_days(
+    vehicle_lines: DataFrame, sensor_lines: DataFrame, late: DataFrame, warehouse: Warehouse
+) -> DataFrame:
+    """Rerun the days of the ``late`` files, replace their stored summaries and return every vehicle that differs.
+
+    ``late`` comes from ``late_files``. Days without a late file are neither computed nor written. One row per vehicle
+    and day whose summary was ``added``, ``removed`` or ``changed``; numbers within 1e-9 of each other are equal.
+    """
+    days = [str(r["date"]) for r in late.select("date").distinct().collect()]  # at most one row per calendar day
+    before = warehouse.read("summary", days)  # names the files of the version that is current now
+    warehouse.replace("summary", summaries_of(vehicle_lines, sensor_lines, days), days)
+    key, rest = ["date", "bvrId"], [f for f in SUMMARY if f.name not in ("date", "bvrId")]
+    old = before.select(*key, F.struct(*[f.name for f in rest]).alias("old"))
+    new = warehouse.read("summary", days).select(*key, F.struct(*[f.name for f in rest]).alias("new"))
+    differs = reduce(or_, (_differs(F.col("old")[f.name], F.col("new")[f.name], f.dataType) for f in rest))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(differs, "changed")
+    shown = [F.col(f"{x}.{c}").alias(f"{x}_{c}") for c in ("average_wheel_weight", "deflection") for x in ("old", "new")]
+    return old.join(new, key, "full_outer").select(*key, change.alias("change"), *shown).where(F.col("change").isNotNull())
+
+
+def _differs(a: Column, b: Column, kind: T.DataType) -> Column:
+    """Whether two values differ; nulls are equal, and so are numbers within 1e-9 of the larger one."""
+    if isinstance(kind, T.ArrayType):
+        pairs = F.zip_with(a, b, lambda x, y: _differs(x, y, kind.elementType))
+        return ~a.eqNullSafe(b) & F.coalesce((F.size(a) != F.size(b)) | F.exists(pairs, lambda x: x), F.lit(True))
+    if isinstance(kind, T.DoubleType):
+        return ~a.eqNullSafe(b) & F.coalesce(F.abs(a - b) > 1e-9 * F.greatest(F.abs(a), F.abs(b)), F.lit(True))
+    return ~a.eqNullSafe(b)

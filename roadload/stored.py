@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from roadload import jobs
-from roadload.plans.pipeline import Warehouse, folder_days
+from roadload.plans.pipeline import Warehouse, folder_days, run_day_groups
 from roadload.plans.storage import new_run_root
 from roadload.sources.feeds import read_feed_table
 
@@ -62,3 +62,12 @@ def summarize_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vehicle_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the dashboard's metrics of each vehicle and day."""
     return _store(spark, tables_dir, "vehicle_metrics", jobs.vehicle_metrics(spark, tables_dir), ["vehicle", "sensor"])
+
+
+def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every day and return the row counts that the runs stored as their steps ended."""
+    warehouse = Warehouse(spark, new_run_root(spark, "row_counts"))
+    vehicles, sensors = (read_feed_table(spark, tables_dir, x) for x in ("vehicle", "sensor"))
+    days = folder_days(vehicles, sensors)
+    run_day_groups(spark, vehicles, sensors, days, warehouse)
+    return warehouse.read("stage_row_counts", days).select("date", "stage", "n_rows")
