@@ -43,8 +43,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Where each piece of a document lies in the training sequences of 2048 tokens."""
-    return packing.pack_documents(docs, queries.tokenizer_file("word_bpe_49k.json"), 2048)
+    """The training sequences of 2048 tokens: the token ids of each piece of a document, and where in a sequence they lie."""
+    return packing.pack_documents(docs, queries.tokenizer_file("word_bpe_49k.json"), 2048, with_ids=True)
 
 
 STAGES = [

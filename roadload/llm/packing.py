@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,7 @@ from roadload.llm.text import stored
 from roadload.llm.tokens import tokenizer_memo
 
 END = 0
+_CODEC = pa.Codec("zstd", 1)
 
 
 def least_bins(lengths: np.ndarray, capacity: int) -> int:
@@ -67,10 +68,13 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets, np.array(room, np.int64)
 
 
-def pack(pieces: DataFrame, capacity: int, per_task: int = 50_000, rounds: int = 4) -> DataFrame:
+def pack(
+    pieces: DataFrame, capacity: int, per_task: int = 50_000, rounds: int = 4, task_tokens: int = 1 << 23
+) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset`` (longs): where each piece lies, gapless from 0 in its sequence.
 
-    ``length`` (1 to ``capacity``) is a piece's size; other columns pass through. A task has about ``per_task`` pieces.
+    ``length`` (1 to ``capacity``) is a piece's size; other columns pass through. A task has about ``per_task`` pieces, or
+    fewer if those are longer than ``task_tokens`` together.
     """
     own = [x for x in pieces.columns if x not in ("sequence_id", "offset")]
     fields = [*pieces.select(own).schema, *(T.StructField(x, T.LongType()) for x in ("sequence_id", "offset"))]
@@ -86,24 +90,28 @@ def pack(pieces: DataFrame, capacity: int, per_task: int = 50_000, rounds: int =
         table = table.select(own).append_column("sequence_id", pa.array((at << 56) + (share << 28) + bins))
         return table.append_column("offset", pa.array(offsets)).append_column("_open", pa.array((again & (room > 0))[bins]))
 
-    def one_round(rows: DataFrame, n: int, at: int) -> DataFrame:
-        shares = -(-n // per_task)
+    def n_shares(n: int, tokens: int) -> int:
+        return max(-(-n // per_task), -(-tokens // task_tokens))
+
+    def one_round(rows: DataFrame, shares: int, at: int) -> DataFrame:
         share = F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(at)), F.lit(shares))
         rows = rows.select(*own, share.alias("_share"), F.lit(at).alias("_round"))
         return stored(rows.groupBy("_share").applyInArrow(packed, schema))
 
-    n = pieces.count()
+    total = F.count("*").alias("n"), F.sum("length").alias("tokens")
+    n, tokens = pieces.agg(*total).first()
     if n == 0:
         return pieces.select(*own, *[F.lit(None).cast("long").alias(x) for x in ("sequence_id", "offset")])
-    found = one_round(pieces, n, 0)
+    shares = n_shares(n, tokens)
+    found = one_round(pieces, shares, 0)
     done: list[DataFrame] = []
-    for at in range(1, rounds if n > per_task else 0):
+    for at in range(1, rounds if shares > 1 else 0):
         waiting = found.filter("_open")
-        size = F.count("*").alias("n"), F.countDistinct("sequence_id").alias("bins")
+        size = *total, F.countDistinct("sequence_id").alias("bins")
         before = waiting.agg(*size).first()
         if before["bins"] < 2:
             break
-        again = one_round(waiting, before["n"], at)
+        again = one_round(waiting, n_shares(before["n"], before["tokens"]), at)
         if again.agg(*size).first()["bins"] >= before["bins"]:
             break
         done.append(found.filter("not _open"))
@@ -113,15 +121,44 @@ def pack(pieces: DataFrame, capacity: int, per_task: int = 50_000, rounds: int =
     return found.drop("_open")
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, with_ids: bool = False) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32): ``docs`` tokenized with the file ``tokenizer``, long ones cut.
+def _pressed(ids: np.ndarray) -> bytes:
+    """Ids as compressed bytes, which take a third of the room that they need as numbers."""
+    return _CODEC.compress(ids.astype("<u4"), asbytes=True)
+
+
+def _restored(pressed: pa.Array, lengths: pa.Array) -> list[np.ndarray]:
+    """The ids of each piece from its compressed bytes and its length."""
+    pairs = zip(pressed, lengths.to_pylist(), strict=True)
+    return [np.frombuffer(_CODEC.decompress(x.as_buffer(), 4 * n), "<u4") for x, n in pairs]
+
+
+def _ids(pressed: Column, length: Column) -> Column:
+    @F.arrow_udf("array<int>")
+    def restore(pressed: pa.Array, lengths: pa.Array) -> pa.Array:
+        ids = _restored(pressed, lengths)
+        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, "<u4"), *ids]).astype(np.int32)))
+
+    return restore(pressed, length)
+
+
+def _ids_crc32(pressed: Column, length: Column) -> Column:
+    @F.arrow_udf("long")
+    def digest(pressed: pa.Array, lengths: pa.Array) -> pa.Array:
+        return pa.array([zlib.crc32(x) for x in _restored(pressed, lengths)], pa.int64())
+
+    return digest(pressed, length)
+
+
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
+    """(doc_id, piece, start, length, pressed): ``docs`` tokenized with the file ``tokenizer``, long ones cut.
 
     The end id 0 follows every text; a null counts as empty. Only a document of more than ``capacity`` ids is cut, into
-    pieces of that many; ``piece`` counts from 0 and ``start`` is the ids before it. ``ids_crc32`` is over the ids as
-    little-endian unsigned 32-bit numbers. ``with_ids`` adds the ids themselves.
+    pieces of that many; ``piece`` counts from 0 and ``start`` is the ids before it. ``pressed`` has the piece's ids,
+    compressed.
     """
-    fields = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
-    schema = pa.schema(fields | ({"ids": pa.list_(pa.int32())} if with_ids else {}))
+    fields = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "pressed": pa.binary()}
+    schema = pa.schema(fields)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = tokenizer_memo(tokenizer, False)
@@ -130,17 +167,24 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, with_ids: bool
             for row, found, at in memo.ids(batch.column("text")):
                 pieces = []
                 for i in range(len(at) - 1):
-                    ids = np.append(found[at[i] : at[i + 1]], END).astype("<u4")
+                    ids = np.append(found[at[i] : at[i + 1]], END)
                     for n, start in enumerate(range(0, len(ids), capacity)):
                         part = ids[start : start + capacity]
-                        pieces.append((keys[row + i], n, start, len(part), zlib.crc32(part), *[part.astype(np.int32)] * with_ids))
+                        pieces.append((keys[row + i], n, start, len(part), _pressed(part)))
                 columns = zip(*pieces, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(c, x.type) for c, x in zip(columns, schema, strict=True)], schema=schema)
 
-    ddl = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    ddl = "doc_id long, piece int, start long, length long, pressed binary"
     return docs.select("doc_id", "text").mapInArrow(cut, ddl)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, with_ids: bool = False) -> DataFrame:
-    """``token_pieces`` of the documents with the sequence and offset that ``pack`` gives each."""
-    return pack(stored(token_pieces(docs, tokenizer, capacity, with_ids)), capacity)
+    """The tokens of all documents, brought together by sequence: ``token_pieces`` with what ``pack`` gives each.
+
+    ``ids_crc32`` is over a piece's ids in its sequence, as little-endian unsigned 32-bit numbers. ``with_ids`` adds the
+    ids themselves.
+    """
+    found = pack(stored(token_pieces(docs, tokenizer, capacity)), capacity)
+    pressed = F.col("pressed"), F.col("length")
+    ids = [_ids_crc32(*pressed).alias("ids_crc32"), *[_ids(*pressed).alias("ids")] * with_ids]
+    return found.select("doc_id", "piece", "start", "length", *ids, "sequence_id", "offset")

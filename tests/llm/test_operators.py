@@ -392,3 +392,20 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs, scratch):
             assert extra.columns == extra_columns
     good = rows.filter("doc_id % 3 != 0").select("doc_id").distinct().count()
     assert min(kept.values()) >= 0.97 * good and kept["packing"] <= 1.05 * good
+
+
+def test_packed_sequences_hold_the_tokens_of_masked_texts(spark, scratch):
+    texts = {1: "write to a.b@c.example today", 2: "nothing to hide", 3: None}  # made-up address
+    rows = spark.createDataFrame([(i, t, "aa", "s", 1) for i, t in texts.items()], SCHEMA)
+    packed = corpus_pipeline.pack_sequences(spark, corpus_pipeline.mask_personal_data(spark, rows, scratch), scratch)
+    tokenizer = Tokenizer.from_file(file("word_bpe_49k.json"))
+    texts[1] = "write to [email] today"
+    expected = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for i, t in texts.items()}
+    assert {x["doc_id"]: x["ids"] for x in packed.collect()} == expected
+
+
+def test_a_packing_task_is_bounded_by_tokens(spark):
+    pieces = spark.range(400).selectExpr("id", "50L as length")
+    found = packing.pack(pieces, 100, rounds=1, task_tokens=2000).withColumn("share", F.shiftright("sequence_id", 28))
+    sizes = [x["count"] for x in found.groupBy("share").count().collect()]
+    assert sum(sizes) == 400 and max(sizes) <= 80
