@@ -6,7 +6,7 @@ looked at again.
 
 Kinds: ``email``, ``ip``, ``card`` (12 to 19 digits that pass Luhn's check), ``phone`` (international form), ``login``
 (an address with a user name and password in it), ``iban`` (passes its check digits) and ``secret`` (a long value after
-a word such as token or password).
+a name such as API_KEY or tokenId, or a value of six or more characters after one such as Password).
 """
 
 from __future__ import annotations
@@ -30,21 +30,35 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"://[^\s/:@]+:[^\s/@]+@[A-Za-z0-9.-]+")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
-_VALUE = re.compile(r"[\"']?\s{0,3}[:=]\s{0,3}[\"']?([A-Za-z0-9_+/=-]{16,})")
-#: Words that announce an identifier.
-_CUES = ("token", "secret", "password", "passwd", "api_key", "apikey", "access_key", "private_key")
+#: What may follow a cue in a name, as in secret_key, tokenId or passwords2; other letters make another word (tokenizer).
+_REST = r"[sS]?[0-9]{0,4}(?:[_-][A-Za-z0-9_-]{0,60}|(?i:key|id|value|hash|text|string)[A-Za-z0-9_-]{0,60})?"
+_GIVEN = _REST + r"[\"'\]]{0,2}\s{0,3}(?::=|=>|={1,3}|:)(?![:=>])"
+_VALUE = re.compile(_GIVEN + r"\s{0,3}[\"']?([A-Za-z0-9_+/=.~-]{15,}[A-Za-z0-9_+/=~-])")
+#: Passwords may hold any sign: in quotes up to the closing one, else up to a blank or a sign that parts values.
+_PASSWORD = re.compile(
+    _GIVEN + r"[^\S\n]{0,3}(?:\"(?P<double>[^\"\n]{6,})\"|'(?P<single>[^'\n]{6,})'|(?P<bare>[^\s\"',;&<>]{5,}[^\s\"',;&<>.:)\]}]))"
+)
+#: Words that announce an identifier, in any case.
+_PASSWORDS = ("password", "passwd", "passphrase")
+_CUES = ("token", "secret", *(f"{x}{y}key" for x in ("api", "access", "private") for y in ("", "_", "-", " ")))
 
 
 @cache
 def _anchors() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
-    for kind, signs in (("at", "@"), ("digit", "0123456789"), ("scheme", ["://"]), ("cue", _CUES)):
+    for kind, signs in (("at", "@"), ("digit", "0123456789"), ("scheme", ["://"]), ("cue", _CUES), ("password", _PASSWORDS)):
         for sign in signs:
             found.add_word(sign, (kind, len(sign)))
     found.make_automaton()
     return found
 
 
+def _lower(text: str) -> str:
+    """The text in lower case with every character in its place; the few that would become two stay."""
+    low = text.lower()
+    return low if len(low) == len(text) else "".join(y if len(y := x.lower()) == 1 else x for x in text)
+
+
 def passes_luhn(digits: str) -> bool:
     """Luhn's check: every second digit from the right doubled, all digits summed, divisible by ten."""
     doubled = "".join(str(2 * int(x)) for x in digits[-2::-2])
@@ -74,8 +88,8 @@ def _numbers(text: str, start: int, end: int) -> list[tuple[str, int, int]]:
 def spans_in(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) in code points, by start, then in the order of ``KINDS``. One kind's spans never overlap."""
     found: list[tuple[str, int, int]] = []
-    done = dict.fromkeys(("at", "digit", "scheme", "cue", "iban"), 0)  # how far each parser has read
-    for last, (anchor, size) in _anchors().iter(text):
+    done = dict.fromkeys(("at", "digit", "scheme", "cue", "password", "iban"), 0)  # how far each parser has read
+    for last, (anchor, size) in _anchors().iter(_lower(text)):
         after = last + 1
         if last < done[anchor]:
             continue
@@ -100,9 +114,9 @@ def spans_in(text: str) -> list[tuple[str, int, int]]:
                 start -= 1
             found.append(("login", start, m.end()))
             done["scheme"] = m.end()
-        elif anchor == "cue" and (m := _VALUE.match(text, after)):
-            found.append(("secret", *m.span(1)))
-            done["cue"] = m.end()
+        elif anchor in ("cue", "password") and (m := (_VALUE if anchor == "cue" else _PASSWORD).match(text, after)):
+            found.append(("secret", *m.span(m.lastindex)))
+            done["cue"] = done["password"] = m.end()
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 

@@ -348,6 +348,29 @@ def test_added_kinds_and_masking(spark):
     assert [x[0] for x in rows.collect()] == ['é token = "[secret]" at [login]/x, [iban], write [email].', None, "", "plain 12"]
 
 
+@pytest.mark.parametrize(
+    ("text", "value"),
+    [  # all values are made up for the test
+        ("API_KEY=abcd1234efgh5678", "abcd1234efgh5678"),
+        ("AWS_SECRET_ACCESS_KEY=aB3/aB3+aB3/aB3+aB3", "aB3/aB3+aB3/aB3+aB3"),
+        ("secret_key = 'abcd1234efgh5678'", "abcd1234efgh5678"),
+        ('{"accessTokenId": "abcd1234.efgh5678.ijkl"}', "abcd1234.efgh5678.ijkl"),
+        ("İ X-Api-Key: abcd1234efgh5678.", "abcd1234efgh5678"),
+        ("Password: hunter2.", "hunter2"),
+        ("password=hunter2", "hunter2"),
+        ("?user=me&password=hunter2&page=3", "hunter2"),
+        ('DB_PASSWORD = "two words, $igns"', "two words, $igns"),
+        ("config['password'] = 'hunter2'", "hunter2"),
+        ("token = short", None),
+        ("tokenizer = abcd1234efgh5678", None),
+        ("Token::abcd1234efgh5678", None),
+        ("the password\nis long", None),
+    ],
+)
+def test_secrets_are_found_by_their_names(text, value):
+    assert [text[s:e] for kind, s, e in personal_data.spans_in(text) if kind == "secret"] == [value] * (value is not None)
+
+
 def test_codec_equals_the_tokenizer_and_restores_texts(spark, docs):
     path = file("byte_bpe_50k.json")
     tokenizer, draw = Tokenizer.from_file(path), random.Random(8)
