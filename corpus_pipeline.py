@@ -22,8 +22,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language is recognised with a probability of at least 0.3; a null ``lang`` becomes that language."""
+    """Documents whose language is recognised with a probability of at least 0.3; a null ``lang`` becomes that language.
+
+    Where no document names its language, none can be learnt: every document with a letter stays, its ``lang`` null.
+    """
     network = language.train_network(docs)
+    if network is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", language.language(network, F.col("text")))
     kept = found.filter((F.col("_found.lang_pred") != "und") & (F.col("_found.score") >= 0.3))
     return kept.withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(docs.columns)
