@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadload.llm import language, packing, passage_quality, personal_data, queries, simhash
-from roadload.llm.text import shared_folder
+from roadload.llm.text import shared_folder, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,9 +35,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, the one with the smallest doc_id, of each group of near duplicates. Rows without a doc_id stay."""
-    found = simhash.near_duplicates(docs, width=3, most_bits=3)
-    return docs.join(found.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row, the one with the smallest doc_id, of each group of near duplicates; rows without a doc_id come last.
+
+    Rows are told apart by a number of their own, as a doc_id may be repeated, with the same text or another.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    place = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", F.col("_row").alias("row"))
+    found = simhash.near_duplicates(rows.select(place.alias("doc_id"), "text"), width=3, most_bits=3)
+    copies = found.filter("doc_id.row != component_id.row").select(F.col("doc_id.row").alias("_row"))
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

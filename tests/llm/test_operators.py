@@ -422,6 +422,15 @@ def test_documents_stay_where_no_language_is_named(spark, scratch):
     assert [x["doc_id"] for x in corpus_pipeline.keep_known_languages(spark, rows, scratch).collect()] == [1]
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark, scratch):
+    draw = random.Random(9)
+    a, b, c = (prose(draw, "aa", 60) for _ in range(3))
+    texts = [(1, a), (1, a), (2, a), (2, b), (None, b), (None, c), (None, c)]
+    rows = spark.createDataFrame([(i, t, "aa", "s", 1) for i, t in texts], SCHEMA)
+    found = corpus_pipeline.drop_near_duplicates(spark, rows, scratch)
+    assert Counter((x["doc_id"], x["text"]) for x in found.collect()) == Counter([(1, a), (2, b), (None, c)])
+
+
 def test_packed_sequences_hold_the_tokens_of_masked_texts(spark, scratch):
     texts = {1: "write to a.b@c.example today", 2: "nothing to hide", 3: None}  # made-up address
     rows = spark.createDataFrame([(i, t, "aa", "s", 1) for i, t in texts.items()], SCHEMA)
