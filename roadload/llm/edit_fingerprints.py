@@ -5,7 +5,7 @@ and stays at each for one or more steps, as a table of random bits, shared by al
 that step. After an insertion or deletion two walks soon fall into step again, so texts a few edits apart show the same
 character at nearly every step. The fingerprint is a sample of what the walk shows, one hexadecimal digit for each
 sampled step, with as many samples between steps 64 and 128 as between 128 and 256 and so on: short and long texts
-alike are covered to their end. Four samples make a band; only fingerprints that share a band are compared in full.
+alike are covered to their end.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from roadload.llm.ordering import range_of, range_starts
 
-#: Samples in each doubling of the steps, samples in a band, and the steps of the first stretch.
-SAMPLES, BAND, FIRST = 32, 4, 64
+#: Samples in each doubling of the steps, and the steps of the first stretch.
+SAMPLES, FIRST = 32, 64
 PERIOD = 256
 
 _draw = np.random.default_rng(20231103)
@@ -70,7 +70,7 @@ def fingerprint_of(text: str) -> str:
 
 
 def likeness_of(a: str, b: str) -> float:
-    """The share of steps at which two walks agree, from 0 to 1; 0 for fingerprints without a band in common.
+    """The share of steps at which two walks agree, from 0 to 1.
 
     Each sample counts for the steps that it stands for. Steps beyond the end of both texts do not count.
     """
@@ -79,8 +79,6 @@ def likeness_of(a: str, b: str) -> float:
     size = max(len(a), len(b))
     x, y = (np.frombuffer(s.ljust(size, "-").encode(), np.uint8) for s in (a, b))
     filled, same = (x != 45) | (y != 45), x == y
-    if not (same & (x != 45)).reshape(-1, BAND).all(1).any():
-        return 0.0
     weight = np.repeat([1.0, *(2.0**i for i in range(size // SAMPLES - 1))], SAMPLES) * filled
     return float(weight[same].sum() / weight.sum())
 

@@ -294,6 +294,15 @@ def test_an_insertion_changes_few_samples():
     assert sorted(alike)[20] > 0.9
 
 
+def test_short_texts_are_as_alike_as_their_samples():
+    draw = random.Random(10)
+    for _ in range(300):
+        text = "".join(draw.choices("abcdefghijklmnop", k=draw.randint(4, 7)))
+        a, b = (edit_fingerprints.fingerprint_of(x) for x in (text, text[:-1] + "z"))
+        shown = [(x, y) for x, y in zip(a, b, strict=True) if (x, y) != ("-", "-")]
+        assert edit_fingerprints.likeness_of(a, b) == pytest.approx(sum(x == y for x, y in shown) / len(shown))
+
+
 def test_files_return_every_document(spark, docs, scratch):
     tokenizer = Tokenizer.from_file(file("byte_bpe_50k.json"))
     grammar_files.write_corpus(docs, f"{scratch}/files", file("byte_bpe_50k.json"), per_range=50, block_tokens=2000)
