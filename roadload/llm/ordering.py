@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadload.llm.text import stored
+
 
 def range_starts(rows: DataFrame, key: str, per_range: int) -> list[int]:
     """Ids of ``rows`` that each open a range of about ``per_range`` rows, ascending; the first is the lowest id.
@@ -38,3 +40,19 @@ def range_of(key: Column, starts: list[int]) -> Column:
         return pa.StructArray.from_arrays([pa.array(part.astype(np.int32)), pa.array(opens)], ["part", "opens"])
 
     return place(key)
+
+
+def numbered(rows: DataFrame, group: str, *order: str) -> DataFrame:
+    """``rows`` with ``at``, a row's number from 0 in its group by ``order``, and ``n``, how many rows the group has.
+
+    A group is spread over as many tasks as its size needs. Only one row for each task and group is brought together.
+    """
+    sorted_rows = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    sorted_rows = stored(sorted_rows.withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    parts = sorted_rows.groupBy(group, "_part").agg(F.count("*").alias("_rows"), F.min("_id").alias("_first"))
+    whole = Window.partitionBy(group)
+    earlier = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")
+    parts = parts.select(group, "_part", before.alias("_before"), F.sum("_rows").over(whole).alias("n"))
+    found = sorted_rows.join(parts, [group, "_part"])
+    return found.select(*[F.col(x) for x in rows.columns], (F.col("_id") + F.col("_before")).alias("at"), "n")

@@ -68,13 +68,11 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets, np.array(room, np.int64)
 
 
-def pack(
-    pieces: DataFrame, capacity: int, per_task: int = 50_000, rounds: int = 4, task_tokens: int = 1 << 23
-) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, per_task: int = 50_000) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset`` (longs): where each piece lies, gapless from 0 in its sequence.
 
-    ``length`` (1 to ``capacity``) is a piece's size; other columns pass through. A task has about ``per_task`` pieces, or
-    fewer if those are longer than ``task_tokens`` together.
+    ``length`` (1 to ``capacity``) is a piece's size; other columns pass through, and best are few: every exchange moves
+    them. A task has about ``per_task`` pieces. Exchanges go on until one saves no sequence.
     """
     own = [x for x in pieces.columns if x not in ("sequence_id", "offset")]
     fields = [*pieces.select(own).schema, *(T.StructField(x, T.LongType()) for x in ("sequence_id", "offset"))]
@@ -87,31 +85,25 @@ def pack(
         proven = len(room) == least_bins(lengths, capacity)
         # of a proven share only the emptiest sequence can still be saved, by joining it with those of other shares
         again = (np.arange(len(room)) == room.argmax()) if proven else np.ones(len(room), bool)
-        table = table.select(own).append_column("sequence_id", pa.array((at << 56) + (share << 28) + bins))
+        table = table.select(own).append_column("sequence_id", pa.array((at << 52) + (share << 28) + bins))
         return table.append_column("offset", pa.array(offsets)).append_column("_open", pa.array((again & (room > 0))[bins]))
 
-    def n_shares(n: int, tokens: int) -> int:
-        return max(-(-n // per_task), -(-tokens // task_tokens))
-
-    def one_round(rows: DataFrame, shares: int, at: int) -> DataFrame:
-        share = F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(at)), F.lit(shares))
+    def one_round(rows: DataFrame, n: int, at: int) -> DataFrame:
+        share = F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(at)), F.lit(-(-n // per_task)))
         rows = rows.select(*own, share.alias("_share"), F.lit(at).alias("_round"))
         return stored(rows.groupBy("_share").applyInArrow(packed, schema))
 
-    total = F.count("*").alias("n"), F.sum("length").alias("tokens")
-    n, tokens = pieces.agg(*total).first()
+    n = pieces.count()
     if n == 0:
         return pieces.select(*own, *[F.lit(None).cast("long").alias(x) for x in ("sequence_id", "offset")])
-    shares = n_shares(n, tokens)
-    found = one_round(pieces, shares, 0)
-    done: list[DataFrame] = []
-    for at in range(1, rounds if shares > 1 else 0):
-        waiting = found.filter("_open")
-        size = *total, F.countDistinct("sequence_id").alias("bins")
+    found, done, at = one_round(pieces, n, 0), [], 0
+    size = F.count("*").alias("n"), F.countDistinct("sequence_id").alias("bins")
+    while n > per_task:
+        waiting, at = found.filter("_open"), at + 1
         before = waiting.agg(*size).first()
         if before["bins"] < 2:
             break
-        again = one_round(waiting, n_shares(before["n"], before["tokens"]), at)
+        again = one_round(waiting, before["n"], at)
         if again.agg(*size).first()["bins"] >= before["bins"]:
             break
         done.append(found.filter("not _open"))
@@ -122,14 +114,15 @@ def pack(
 
 
 def _pressed(ids: np.ndarray) -> bytes:
-    """Ids as compressed bytes, which take a third of the room that they need as numbers."""
-    return _CODEC.compress(ids.astype("<u4"), asbytes=True)
+    """Ids as compressed bytes: the lowest byte of every id, then the second ones and so on, which compresses best."""
+    return _CODEC.compress(ids.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), asbytes=True)
 
 
 def _restored(pressed: pa.Array, lengths: pa.Array) -> list[np.ndarray]:
     """The ids of each piece from its compressed bytes and its length."""
     pairs = zip(pressed, lengths.to_pylist(), strict=True)
-    return [np.frombuffer(_CODEC.decompress(x.as_buffer(), 4 * n), "<u4") for x, n in pairs]
+    whole = (np.frombuffer(_CODEC.decompress(x.as_buffer(), 4 * n), np.uint8) for x, n in pairs)
+    return [x.reshape(4, -1).T.copy().view("<u4").ravel() for x in whole]
 
 
 def _ids(pressed: Column, length: Column) -> Column:
@@ -179,12 +172,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, with_ids: bool = False) -> DataFrame:
-    """The tokens of all documents, brought together by sequence: ``token_pieces`` with what ``pack`` gives each.
+    """The tokens of all documents in sequences: ``token_pieces`` with what ``pack`` gives each.
 
-    ``ids_crc32`` is over a piece's ids in its sequence, as little-endian unsigned 32-bit numbers. ``with_ids`` adds the
-    ids themselves.
+    ``ids_crc32`` is over a piece's ids, as little-endian unsigned 32-bit numbers. ``with_ids`` adds the ids themselves.
+    Sequences are planned from lengths alone, so the ids move only once.
     """
-    found = pack(stored(token_pieces(docs, tokenizer, capacity)), capacity)
+    pieces = stored(token_pieces(docs, tokenizer, capacity).withColumn("row", F.monotonically_increasing_id()))
+    found = pieces.join(pack(pieces.select("row", "length"), capacity).drop("length"), "row")
     pressed = F.col("pressed"), F.col("length")
     ids = [_ids_crc32(*pressed).alias("ids_crc32"), *[_ids(*pressed).alias("ids")] * with_ids]
     return found.select("doc_id", "piece", "start", "length", *ids, "sequence_id", "offset")

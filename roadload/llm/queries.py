@@ -17,9 +17,12 @@ from roadload.llm import (
     grammar_files,
     language,
     lattice,
+    lexical_search,
+    manifest,
     packing,
     passage_quality,
     personal_data,
+    piece_codec,
     quality_rules,
     simhash,
 )
@@ -139,3 +142,38 @@ def round_trip_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         bpe_codec.ids_digest(F.col("ids")).alias("ids_sha256"),
         F.sha2(bpe_codec.decoded(F.col("ids"), path).cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def search_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents nearest to each benchmark item by shared terms: where to look for leaked test questions."""
+    return lexical_search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), most=10)
+
+
+def round_trip_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document encoded with a SentencePiece model and decoded again, with digests of its ids and of the decoded text."""
+    path, docs = tokenizer_file("piece_bpe_32k.model"), table(spark, tables_dir, "documents")
+    found = docs.select("doc_id", piece_codec.encoded(F.col("text"), path).alias("ids"))
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(piece_codec.decoded(F.col("ids"), path).cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def verify_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Merkle manifest of all documents, and what its proofs say when a seventh of the documents is tampered with.
+
+    Tampering adds one to ``n_chars``, where it is known, of each document whose crc32 of the doc_id is a multiple of 7.
+    """
+    docs = table(spark, tables_dir, "documents")
+    before, n_chars = [F.col(x) for x in ("doc_id", "source", "lang")], F.col("n_chars")
+    leaf = manifest.record_hash(*before, n_chars, F.col("text"))
+    tampered = manifest.record_hash(*before, n_chars.cast("decimal(20,0)") + 1, F.col("text"))
+    found = F.when((crc32_mod(F.col("doc_id"), 7) == 0) & F.col("doc_id").isNotNull(), tampered)
+    leaves = docs.select("doc_id", "lang", leaf.alias("leaf"), found.alias("tampered"))
+    proven = manifest.manifest(leaves, group="lang", key="doc_id", leaf="leaf")
+    folded = manifest.folded(F.coalesce("tampered", "leaf"), F.col("path")).alias("folded_root")
+    proof = F.sha2(manifest.siblings(F.col("path")).cast("binary"), 256).alias("proof_sha256")
+    checked = proven.select("doc_id", "leaf", "subroot", "root", proof, folded)
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))

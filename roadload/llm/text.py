@@ -62,7 +62,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     padded = np.append(data, np.zeros(8, np.uint8))
     eight = np.ndarray(len(data) + 1, np.uint64, padded, strides=(1,))  # the eight bytes from each place on
     left = ends - starts
-    hashes = mix(left.astype(np.uint64) ^ (eight[starts] & _FIRST[np.minimum(left, 8)]))
+    hashes = mix(mix(left.astype(np.uint64)) ^ (eight[starts] & _FIRST[np.minimum(left, 8)]))
     more = np.flatnonzero(left > 8)
     at, left = starts[more] + 8, left[more] - 8
     while len(more):

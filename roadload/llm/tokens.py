@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 
 from roadload.llm.text import passes, span_hashes
 
-#: Distinct pieces that a worker remembers; beyond this it starts afresh, which changes no result.
-MOST_PIECES = 2_000_000
+#: Bytes that a worker spends on the pieces that it remembers; beyond this it starts afresh, which changes no result.
+MOST_BYTES = 16 << 20
 
 _LETTER, _DIGIT, _OTHER, _BLANK = 1, 2, 3, 0
 _KINDS = np.full(256, _OTHER, np.uint8)
@@ -123,11 +123,20 @@ class PieceMemo:
     """Ids by piece of text.
 
     ``pieces`` splits texts, ``encode`` gives the ids of many pieces (all ids, and how many each piece has), and
-    ``encode_whole`` those of a text that cannot be split here. ``special``: special tokens; ``n_ids``: ids there are.
+    ``encode_whole`` those of a text that cannot be split here: one with a byte of ``strange`` (a flag for each byte) or
+    a special token. ``special``: special tokens; ``n_ids``: ids there are.
     """
 
-    def __init__(self, pieces: Callable, encode: Callable, encode_whole: Callable, special: dict[str, int], n_ids: int):
-        self.pieces, self.encode, self.encode_whole = pieces, encode, encode_whole
+    def __init__(
+        self,
+        pieces: Callable,
+        encode: Callable,
+        encode_whole: Callable,
+        special: dict[str, int],
+        n_ids: int,
+        strange: np.ndarray = _STRANGE,
+    ):
+        self.pieces, self.encode, self.encode_whole, self.strange = pieces, encode, encode_whole, strange
         self.special = [x.encode() for x in special]
         self.n_ids = n_ids
         self.forget()
@@ -156,7 +165,7 @@ class PieceMemo:
         keys, rank = keys[order], np.empty_like(order)
         rank[order] = np.arange(len(order))
         codes = rank[codes]
-        if len(self.keys) + len(keys) > MOST_PIECES:
+        if 24 * len(self.keys) + 4 * self.used > MOST_BYTES:
             self.forget()
         place = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
         new = self.keys[place] != keys if len(self.keys) else np.ones(len(keys), bool)
@@ -174,7 +183,7 @@ class PieceMemo:
     def ids(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For slices of the texts: (first row, all ids, offsets of the texts in them)."""
         for row, data, at in passes(texts):
-            strange = np.append(0, np.cumsum(_STRANGE[data]))
+            strange = np.append(0, np.cumsum(self.strange[data]))
             whole = strange[at[1:]] > strange[at[:-1]]
             text = data.tobytes()
             for x in self.special:

@@ -108,12 +108,11 @@ def test_packing_is_gapless_whole_and_near_the_bound(docs):
 
 def test_exchange_between_tasks_saves_sequences(spark):
     draw = random.Random(1)
-    pieces = spark.createDataFrame([(i, draw.choice([7, 30, 41, 55, 64])) for i in range(3000)], "doc_id long, length long").cache()
-    alone, exchanged = (
-        packing.pack(pieces, 64, per_task=100, rounds=r).agg(F.countDistinct("sequence_id"), F.count("*"), F.sum("length")).first()
-        for r in (1, 4)
-    )
-    assert exchanged[1:] == alone[1:] and exchanged[0] < alone[0]
+    lengths = [draw.choice([7, 30, 41, 55, 64]) for _ in range(3000)]
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "doc_id long, length long")
+    found = packing.pack(pieces, 64, per_task=100).agg(F.countDistinct("sequence_id"), F.count("*"), F.sum("length")).first()
+    alone = sum(len(packing.best_fit(np.array(lengths[i : i + 100]), 64)[2]) for i in range(0, 3000, 100))
+    assert found[1:] == (3000, sum(lengths)) and found[0] < alone
 
 
 def test_lower_bounds_hold_against_exhaustive_packing():
@@ -450,8 +449,8 @@ def test_packed_sequences_hold_the_tokens_of_masked_texts(spark, scratch):
     assert {x["doc_id"]: x["ids"] for x in packed.collect()} == expected
 
 
-def test_a_packing_task_is_bounded_by_tokens(spark):
-    pieces = spark.range(400).selectExpr("id", "50L as length")
-    found = packing.pack(pieces, 100, rounds=1, task_tokens=2000).withColumn("share", F.shiftright("sequence_id", 28))
+def test_a_packing_task_has_a_bounded_share(spark):
+    pieces = spark.range(4000).selectExpr("id", "50L as length")
+    found = packing.pack(pieces, 100, per_task=200).withColumn("share", F.shiftright("sequence_id", 28))
     sizes = [x["count"] for x in found.groupBy("share").count().collect()]
-    assert sum(sizes) == 400 and max(sizes) <= 80
+    assert sum(sizes) == 4000 and max(sizes) <= 300
