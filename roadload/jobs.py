@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadload.functions.columns import folder_day
-from roadload.operators import drift, explore, flatten, models, monitoring, parse, pavement, quality, staging, summary, traffic
+from roadload.operators import drift, explore, flatten, models, monitoring, parse, passages, pavement, quality, staging, summary, traffic
 from roadload.plans import pipeline
 from roadload.plans.storage import new_run_root
 from roadload.sources import exemplar
@@ -287,6 +287,31 @@ def hourly_lane_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.hourly_lane_flow(_records(spark, tables_dir, "vehicle"))
 
 
+def bridge_concurrent_load(spark: SparkSession, tables_dir: str, span_m: float = 200.0) -> DataFrame:
+    """The heaviest traffic load on each station's bridge span at one moment of each day."""
+    return passages.bridge_concurrent_load(_records(spark, tables_dir, "vehicle"), span_m)
+
+
+def nearest_pavement_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vehicle's pavement temperature, or that of the last earlier vehicle at its station."""
+    return passages.nearest_pavement_temperature(_records(spark, tables_dir, "vehicle"))
+
+
+def lane_platoons(spark: SparkSession, tables_dir: str, max_gap_s: float = 5.0) -> DataFrame:
+    """Vehicles that follow each other closely in one lane, behind the one that leads them."""
+    return passages.lane_platoons(_records(spark, tables_dir, "vehicle"), max_gap_s)
+
+
+def vehicle_reidentification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trucks recognised at a second station, with their travel time and how differently the two scales weigh them."""
+    return passages.vehicle_reidentification(_records(spark, tables_dir, "vehicle"))
+
+
+def calibrate_weighing_lanes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lanes whose scales weigh too heavy or too light, by the front axles of five-axle trucks."""
+    return passages.calibrate_weighing_lanes(_records(spark, tables_dir, "vehicle"))
+
+
 def approx_vehicles_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct vehicles per station and day."""
     return traffic.approx_vehicles_per_station(_records(spark, tables_dir, "vehicle"))
