@@ -58,11 +58,10 @@ def is_json_object(value: Column | str, parsed: Column | str) -> Column:
     text = _col(value)
     starts_object = text.rlike(r"^\s*\{")
     valid_json = F.try_parse_json(text).isNotNull()
-    # Readers stop after the first object. Inside a list, anything but a comma or an end after it is an error, so only
-    # lines where something else follows a closing brace are read once more, as a list of one.
-    goes_on = text.rlike(r"\}\s*[^\s,\]}]")
-    alone = F.size(F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")) == 1
-    return starts_object & (~parse_failed(parsed) | valid_json) & (~goes_on | F.coalesce(alone, F.lit(False)))
+    # Readers stop after the first object; read as a list, the line shows whether another one follows.
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    alone = alone & F.rtrim(text, F.lit(" \t\r\n\f\v")).endswith("}")
+    return starts_object & alone & (~parse_failed(parsed) | valid_json)
 
 
 def iso_utc_timestamp(text: Column | str) -> Column:

@@ -21,7 +21,7 @@ from roadload.plans import pipeline
 from roadload.plans.storage import new_run_root
 from roadload.sources import exemplar
 from roadload.sources.feeds import read_feed_table, read_table, scan_day_files as _scan_day_files
-from roadload.sources.schemas import FEED_SCHEMAS, SENSOR_STAGE_DDL
+from roadload.sources.schemas import FEED_SCHEMAS, SENSOR_NOTICE_DDL, SENSOR_STAGE_DDL
 
 FIRST_DAY = "2031-05-05"
 LAST_DAY = "2031-05-18"
@@ -91,7 +91,7 @@ def explode_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def explode_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per notification of every sensor record line."""
-    return flatten.explode_notifications(_records(spark, tables_dir, "sensor"))
+    return flatten.explode_notifications(parse.parse_feed(_feed(spark, tables_dir, "sensor"), SENSOR_NOTICE_DDL))
 
 
 def flatten_vehicle_patches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -377,7 +377,7 @@ def deflection_sensor_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def notification_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily notification counts by normalized type and title."""
-    rec = parse.parse_feed(_feed(spark, tables_dir, "sensor"), SENSOR_STAGE_DDL, with_digest=True)
+    rec = parse.parse_feed(_feed(spark, tables_dir, "sensor"), SENSOR_NOTICE_DDL, with_digest=True)
     rows = _notifications_with_digest(rec)
     return traffic.notification_counts(_distinct_lines(rows, ("notification_pos",)))
 

@@ -54,6 +54,9 @@ STAGE_COUNTS = T.StructType(
     ]
 )
 
+# The steps of a run; each stores the row counts of what it read and wrote.
+STEPS = ("vehicle_staging", "sensor_staging", "vehicle_validation", "sensor_validation", "summary")
+
 # Stored tables: schema and partition columns below the day.
 TABLES = {
     "staged_vehicles": (STAGED_VEHICLES, ("axleCount", "axle_index")),
@@ -63,7 +66,7 @@ TABLES = {
     "summary": (SUMMARY, ()),
     "latest_summary": (SUMMARY, ()),
     "vehicle_metrics": (METRICS, ()),
-    "stage_row_counts": (STAGE_COUNTS, ()),
+    **{f"{step}_counts": (STAGE_COUNTS, ()) for step in STEPS},
     "staged_forces": (STAGED_FORCES, ()),
     "quarantine": (QUARANTINE, ("feed",)),
 }
@@ -100,6 +103,15 @@ class Warehouse:
         order = ("bvrId",) if "bvrId" in schema.fieldNames() else ()
         replace_days(df.select(*schema.fieldNames()), self.path(table), days, parts, order)
 
+    def count(self, step: str, days: Iterable[str], **counts: DataFrame) -> None:
+        """Store the step's row counts; each of ``counts`` is (date, n), and days without rows count 0."""
+        day_rows = self.spark.createDataFrame([(dt.date.fromisoformat(d),) for d in days], "date DATE")
+        self.replace(f"{step}_counts", monitoring.stage_row_counts(counts, day_rows), days)
+
+    def row_counts(self, days: Iterable[str] | None = None) -> DataFrame:
+        """The stored row counts of all steps: (date, stage, n_rows)."""
+        return reduce(DataFrame.unionByName, (self.read(f"{step}_counts", days) for step in STEPS))
+
 
 def run_days(
     spark: SparkSession,
@@ -116,7 +128,7 @@ def run_days(
     staging, the quarantine of unusable lines and the row counts. Lines that
     are not well formed are written to ``quarantine`` with their reason;
     records with one mistyped field are still staged with that field null.
-    Row counts are stored per day in ``stage_row_counts`` as each step ends.
+    Each step stores its row counts per day as it ends.
     """
     days = sorted({str(d) for d in days})
     feeds = {"vehicle": vehicle_lines, "sensor": sensor_lines}
@@ -135,51 +147,76 @@ def run_days(
 
 
 def _run_steps(spark: SparkSession, records: dict[str, DataFrame], days: list[str], warehouse: Warehouse) -> None:
-    """Write every table of the days; the row counts of a step are stored as soon as its tables are."""
-    v_rec, s_rec = records["vehicle"], records["sensor"]
-    day_rows = spark.createDataFrame([(dt.date.fromisoformat(d),) for d in days], "date DATE")
-    counts: dict[str, DataFrame] = {}
-
-    def record(**step: DataFrame) -> None:
-        counts.update(step)
-        warehouse.replace("stage_row_counts", monitoring.stage_row_counts(counts, day_rows), days)
-
+    """Write every table of the days, each step from the stored tables of the one before."""
     bad = None
     for feed, rec in records.items():
         part = rec.select("date", F.lit(feed).alias("feed"), "path", "line", parse.line_reason().alias("reason"), "value")
         bad = part if bad is None else bad.unionByName(part)
     warehouse.replace("quarantine", bad.where(F.col("reason").isNotNull()), days)
-    warehouse.replace("staged_vehicles", staging.stage_vehicle_records(v_rec), days)
-    warehouse.replace("staged_sensors", staging.stage_sensor_records(s_rec), days)
+    store_staged_vehicles(records["vehicle"], days, warehouse)
+    store_staged_sensors(records["sensor"], days, warehouse)
     if "force" in records:
         forces = staging.distinct_line_rows(
             flatten_force_records(records["force"].withColumn("line_digest", digest("value")), extra=("line_digest",)),
             ("axle_pos", "wheel_pos", "cluster_pos", "record_pos"),
         )
         warehouse.replace("staged_forces", forces, days)
-    staged_v = warehouse.read("staged_vehicles", days)
-    staged_s = warehouse.read("staged_sensors", days)
-    record(
-        vehicle_lines=monitoring.count_by_day(v_rec),
-        vehicle_flat=monitoring.flat_vehicle_count(v_rec),
-        vehicle_staged=monitoring.count_by_day(staged_v),
-        sensor_lines=monitoring.count_by_day(s_rec),
-        sensor_flat=monitoring.flat_sensor_count(s_rec),
-        sensor_staged=monitoring.count_by_day(staged_s),
+    store_valid_vehicles(days, warehouse)
+    store_valid_sensors(days, warehouse)
+    store_summary(days, warehouse)
+    store_metrics(days, warehouse)
+
+
+def store_staged_vehicles(records: DataFrame, days: list[str], warehouse: Warehouse) -> None:
+    """Stage the parsed vehicle records of the days, and count lines, flat rows and staged rows."""
+    warehouse.replace("staged_vehicles", staging.stage_vehicle_records(records), days)
+    warehouse.count(
+        "vehicle_staging",
+        days,
+        vehicle_lines=monitoring.count_by_day(records),
+        vehicle_flat=monitoring.flat_vehicle_count(records),
+        vehicle_staged=monitoring.count_by_day(warehouse.read("staged_vehicles", days)),
+    )
+
+
+def store_staged_sensors(records: DataFrame, days: list[str], warehouse: Warehouse) -> None:
+    """Stage the parsed sensor records of the days, and count lines, flat rows and staged rows."""
+    warehouse.replace("staged_sensors", staging.stage_sensor_records(records), days)
+    warehouse.count(
+        "sensor_staging",
+        days,
+        sensor_lines=monitoring.count_by_day(records),
+        sensor_flat=monitoring.flat_sensor_count(records),
+        sensor_staged=monitoring.count_by_day(warehouse.read("staged_sensors", days)),
     )
 
-    # The staged rows are stored now, so reading them twice is cheap and the
-    # skew-proof count-and-semi-join plan is used.
-    warehouse.replace("valid_vehicles", quality.validate_vehicles(staged_v, by="join"), days)
-    warehouse.replace("valid_sensors", quality.validate_sensors(staged_s), days)
-    valid_v = warehouse.read("valid_vehicles", days)
-    valid_s = warehouse.read("valid_sensors", days)
-    record(vehicle_valid=monitoring.count_by_day(valid_v), sensor_valid=monitoring.count_by_day(valid_s))
 
+def store_valid_vehicles(days: list[str], warehouse: Warehouse) -> None:
+    """Keep the fully measured vehicles of the stored staged days."""
+    # Reading stored rows twice is cheap, so the skew-proof count-and-semi-join plan is used.
+    valid = quality.validate_vehicles(warehouse.read("staged_vehicles", days), by="join")
+    warehouse.replace("valid_vehicles", valid, days)
+    warehouse.count("vehicle_validation", days, vehicle_valid=monitoring.count_by_day(warehouse.read("valid_vehicles", days)))
+
+
+def store_valid_sensors(days: list[str], warehouse: Warehouse) -> None:
+    """Keep the waveforms with a real dip of the stored staged days."""
+    warehouse.replace("valid_sensors", quality.validate_sensors(warehouse.read("staged_sensors", days)), days)
+    warehouse.count("sensor_validation", days, sensor_valid=monitoring.count_by_day(warehouse.read("valid_sensors", days)))
+
+
+def store_summary(days: list[str], warehouse: Warehouse) -> None:
+    """Join the stored valid tables of the days into one row per vehicle."""
+    valid_v, valid_s = (warehouse.read(x, days) for x in ("valid_vehicles", "valid_sensors"))
     warehouse.replace("summary", summary.summarize_vehicles(valid_v, valid_s), days)
-    warehouse.replace("vehicle_metrics", summary.vehicle_metrics(valid_v, valid_s), days)
     summaries = monitoring.count_by_day(warehouse.read("summary", days))
-    record(joined=monitoring.joined_count(valid_v, valid_s), summary=summaries)
+    warehouse.count("summary", days, joined=monitoring.joined_count(valid_v, valid_s), summary=summaries)
+
+
+def store_metrics(days: list[str], warehouse: Warehouse) -> None:
+    """Work out the dashboard's metrics from the stored valid tables of the days."""
+    valid_v, valid_s = (warehouse.read(x, days) for x in ("valid_vehicles", "valid_sensors"))
+    warehouse.replace("vehicle_metrics", summary.vehicle_metrics(valid_v, valid_s), days)
 
 
 def folder_days(*feeds: DataFrame) -> list[str]:

@@ -3,7 +3,8 @@
 Every write goes to a folder of its own, ``<table>/version=<id>/date=<day>/...``, and counts only once a small pointer
 file in ``<table>/_pointers`` names it, as the last step. For each day readers take the newest version that a pointer
 names. So a reader sees the old day or the new one, whenever it looks and wherever a writer stopped, and neither readers
-nor writers ever move or delete a file. ``replaced_folders`` lists what no reader needs any more, for a retention job.
+nor writers ever move or delete a file. From time to time all pointers so far are folded into one file, so that a read
+stays cheap after many versions. ``replaced_folders`` lists what no reader needs any more, for a retention job.
 Reads always pass the declared schema, so partition values such as serial ``007`` stay text and an empty table reads as
 an empty, typed frame.
 """
@@ -20,6 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Pointer files that a reader opens at most, beside one folded file.
+FOLD_AFTER = 20
+#: Tables of less than this are written by all cores, whatever the size of their folders.
+SMALL_BYTES = 1 << 30
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
@@ -56,40 +63,66 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _versions(spark: SparkSession, table: str) -> list[tuple[str, list[str], list[str]]]:
-    """Finished versions, newest first: (version, partition folders it replaces, those of them that have rows)."""
+def _read_json(spark: SparkSession, path: str) -> dict:
+    fs, file = _fs(spark, path)
+    stream = fs.open(file)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def _pointer_names(spark: SparkSession, table: str) -> tuple[list[str], list[str]]:
+    """Names of the pointer files and of the folded ones, newest first."""
     fs, folder = _fs(spark, f"{table}/_pointers")
-    if not fs.exists(folder):
-        return []
-    found = []
-    for name in sorted((x.getPath().getName() for x in fs.listStatus(folder)), reverse=True):
-        if name.endswith(".json"):
-            _, path = _fs(spark, f"{table}/_pointers/{name}")
-            stream = fs.open(path)
-            try:
-                pointer = json.loads(bytes(stream.readAllBytes()))
-            finally:
-                stream.close()
-            found.append((name.removesuffix(".json"), pointer["replaced"], pointer["filled"]))
-    return found
+    names = sorted((x.getPath().getName() for x in fs.listStatus(folder)), reverse=True) if fs.exists(folder) else []
+    return [x for x in names if x.endswith(".json")], [x for x in names if x.endswith(".folded")]
+
+
+def _current(spark: SparkSession, table: str) -> tuple[dict[str, tuple[str, bool]], list[str], int]:
+    """Each partition folder's newest (version, whether it has rows), all versions in it, and how many were not folded.
+
+    Reads the newest folded file and the pointers that it does not cover, so the cost does not grow with the versions.
+    """
+    names, folded = _pointer_names(spark, table)
+    known = _read_json(spark, f"{table}/_pointers/{folded[0]}") if folded else {"covers": [], "newest": {}}
+    newest = {name: tuple(x) for name, x in known["newest"].items()}
+    fresh = sorted({*names} - {*known["covers"]})
+    for file in fresh:
+        pointer, version = _read_json(spark, f"{table}/_pointers/{file}"), file.removesuffix(".json")
+        for name in pointer["replaced"]:
+            newest[name] = max(newest.get(name, ("", False)), (version, name in pointer["filled"]))
+    return newest, names, len(fresh)
 
 
 def _live_folders(spark: SparkSession, table: str) -> dict[str, str | None]:
     """For each partition folder such as ``date=2031-05-05``, the path of its newest version; None if that is empty."""
-    live: dict[str, str | None] = {}
-    for version, replaced, filled in _versions(spark, table):
-        for name in replaced:
-            live.setdefault(name, f"{table}/version={version}/{name}" if name in filled else None)
-    return live
+    newest = _current(spark, table)[0]
+    return {name: f"{table}/version={version}/{name}" if filled else None for name, (version, filled) in newest.items()}
 
 
 def replaced_folders(spark: SparkSession, table: str) -> list[str]:
     """Paths below ``table`` that finished versions have replaced. Delete them once no running job still reads them."""
     live = set(_live_folders(spark, table).values())
-    every = [f"{table}/version={v}/{name}" for v, _, filled in _versions(spark, table) for name in filled]
+    every = []
+    for file in _pointer_names(spark, table)[0]:
+        filled = _read_json(spark, f"{table}/_pointers/{file}")["filled"]
+        every += [f"{table}/version={file.removesuffix('.json')}/{name}" for name in filled]
     return sorted(x for x in every if x not in live and path_exists(spark, x))
 
 
+def _by_folder(df: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """The rows of each folder brought together, so that about one file is written for it.
+
+    Adaptive execution splits folders that are too large for one task, but merges small ones into few tasks, which then
+    write file after file. So rows that Spark estimates at less than ``SMALL_BYTES`` are spread over all cores instead.
+    """
+    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if estimate < SMALL_BYTES:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *folders)
+    return df.hint("rebalance", *folders)
+
+
 def replace_partitions(
     df: DataFrame,
     table: str,
@@ -108,13 +141,10 @@ def replace_partitions(
     if not values:
         return
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-    # Rebalance on the folder columns: about one file per folder, with
-    # adaptive execution splitting any folder that is too large for one task.
     # Rows are sorted by ``sort_by`` inside each file (vehicle order), which
     # keeps Parquet min/max statistics tight for lookups by those columns.
     (
-        df.where(F.col(column).cast("string").isin(values))
-        .hint("rebalance", column, *partition_cols)
+        _by_folder(df.where(F.col(column).cast("string").isin(values)), [column, *partition_cols])
         .sortWithinPartitions(column, *partition_cols, *sort_by)
         .write.mode("errorifexists")
         .partitionBy(column, *partition_cols)
@@ -125,17 +155,24 @@ def replace_partitions(
     _publish(spark, table, version, {"replaced": [f"{column}={v}" for v in values], "filled": filled})
 
 
-def _publish(spark: SparkSession, table: str, version: str, pointer: dict) -> None:
-    """Write the version's pointer under another name and rename that one file, so that it is never half there."""
-    fs, draft = _fs(spark, f"{table}/_pointers/{version}.draft")
+def _write_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Write the file under another name and rename that, so that it is never half there."""
+    fs, draft = _fs(spark, f"{path}.draft")
     stream = fs.create(draft, False)
     try:
-        stream.write(bytearray(json.dumps(pointer).encode()))
+        stream.write(bytearray(json.dumps(content).encode()))
     finally:
         stream.close()
-    _, final = _fs(spark, f"{table}/_pointers/{version}.json")
-    if not fs.rename(draft, final):
-        raise RuntimeError(f"could not publish version {version} of {table}")
+    if not fs.rename(draft, _fs(spark, path)[1]):
+        raise RuntimeError(f"could not publish {path}")
+
+
+def _publish(spark: SparkSession, table: str, version: str, pointer: dict) -> None:
+    """Write the version's pointer; after every ``FOLD_AFTER`` of them, fold what is known so far into one file."""
+    _write_json(spark, f"{table}/_pointers/{version}.json", pointer)
+    newest, names, fresh = _current(spark, table)
+    if fresh >= FOLD_AFTER:
+        _write_json(spark, f"{table}/_pointers/{time.time_ns():020d}-{uuid.uuid4().hex[:12]}.folded", {"covers": names, "newest": newest})
 
 
 def replace_days(

@@ -57,6 +57,9 @@ VEHICLE_STAGE_DDL = (
     "width: STRUCT<value: DOUBLE>>>>>>>"
 )
 
+# A sensor record without its waveforms, which are nearly all of its text.
+SENSOR_NOTICE_DDL = "bvrId STRING, notifications ARRAY<STRUCT<notificationType: STRING, title: STRING, message: STRING>>"
+
 SENSOR_STAGE_DDL = (
     "bvrId STRING, "
     "notifications ARRAY<STRUCT<notificationType: STRING, title: STRING, message: STRING>>, "

@@ -1,20 +1,29 @@
 """The staging, validation and summary jobs as steps that store their table.
 
-Each function takes a ``SparkSession`` and the folder of feed tables, computes the plan of the same name in
-``roadload.jobs`` once, writes it by day below a fresh run folder in the shared checkpoint folder, and returns the
-stored rows. What reads them next starts from storage, so a lost executor never costs an earlier step.
+Each function takes a ``SparkSession`` and the folder of feed tables and writes below a fresh run folder in the shared
+checkpoint folder. Staging parses the raw lines and stores its table and row counts; validation reads the stored staged
+table, and the summary reads stored valid tables. So a lost executor never costs an earlier step.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from roadload import jobs
+from roadload.operators.parse import parse_feed
+from roadload.plans import pipeline
 from roadload.plans.pipeline import Warehouse, folder_days, run_day_groups
 from roadload.plans.storage import new_run_root
 from roadload.sources.feeds import read_feed_table
+from roadload.sources.schemas import SENSOR_STAGE_DDL, VEHICLE_STAGE_DDL
+
+_STAGING = {
+    "vehicle": (VEHICLE_STAGE_DDL, pipeline.store_staged_vehicles),
+    "sensor": (SENSOR_STAGE_DDL, pipeline.store_staged_sensors),
+}
 
 
 def _store(spark: SparkSession, tables_dir: str, table: str, rows: DataFrame, feeds: Iterable[str]) -> DataFrame:
@@ -23,14 +32,38 @@ def _store(spark: SparkSession, tables_dir: str, table: str, rows: DataFrame, fe
     return warehouse.read(table).select(*rows.columns)
 
 
+def _staged(spark: SparkSession, tables_dir: str, *feeds: str) -> tuple[Warehouse, list[str]]:
+    """A warehouse with the staged tables of every day of the feeds, and those days."""
+    warehouse = Warehouse(spark, new_run_root(spark, "-".join(feeds)))
+    lines = {x: read_feed_table(spark, tables_dir, x) for x in feeds}
+    days = folder_days(*lines.values())
+    for feed in feeds:
+        ddl, stage = _STAGING[feed]
+        records = parse_feed(lines[feed], ddl).drop("value").persist(StorageLevel.MEMORY_AND_DISK)  # staged, then counted
+        try:
+            stage(records, days, warehouse)
+        finally:
+            records.unpersist()
+    return warehouse, days
+
+
+def _validated(spark: SparkSession, tables_dir: str) -> tuple[Warehouse, list[str]]:
+    """A warehouse with the valid tables of every day, and those days."""
+    warehouse = Warehouse(spark, new_run_root(spark, "valid"))
+    days = folder_days(*(read_feed_table(spark, tables_dir, x) for x in ("vehicle", "sensor")))
+    warehouse.replace("valid_vehicles", jobs.validate_vehicles(spark, tables_dir), days)
+    warehouse.replace("valid_sensors", jobs.validate_sensors(spark, tables_dir), days)
+    return warehouse, days
+
+
 def stage_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the deduplicated tyre-patch rows of every day."""
-    return _store(spark, tables_dir, "staged_vehicles", jobs.stage_vehicles(spark, tables_dir), ["vehicle"])
+    """Store the deduplicated tyre-patch rows of every day, with the row counts on the way."""
+    return _staged(spark, tables_dir, "vehicle")[0].read("staged_vehicles")
 
 
 def stage_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the deduplicated waveform rows of every day."""
-    return _store(spark, tables_dir, "staged_sensors", jobs.stage_sensors(spark, tables_dir), ["sensor"])
+    """Store the deduplicated waveform rows of every day, with the row counts on the way."""
+    return _staged(spark, tables_dir, "sensor")[0].read("staged_sensors")
 
 
 def stage_force_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,22 +79,30 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the staged rows of fully measured vehicles."""
-    return _store(spark, tables_dir, "valid_vehicles", jobs.validate_vehicles(spark, tables_dir), ["vehicle"])
+    warehouse, days = _staged(spark, tables_dir, "vehicle")
+    pipeline.store_valid_vehicles(days, warehouse)
+    return warehouse.read("valid_vehicles")
 
 
 def validate_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the staged waveforms with a real dip."""
-    return _store(spark, tables_dir, "valid_sensors", jobs.validate_sensors(spark, tables_dir), ["sensor"])
+    warehouse, days = _staged(spark, tables_dir, "sensor")
+    pipeline.store_valid_sensors(days, warehouse)
+    return warehouse.read("valid_sensors")
 
 
 def summarize_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store one row per valid, matched vehicle and day."""
-    return _store(spark, tables_dir, "summary", jobs.summarize_vehicles(spark, tables_dir), ["vehicle", "sensor"])
+    warehouse, days = _validated(spark, tables_dir)
+    pipeline.store_summary(days, warehouse)
+    return warehouse.read("summary")
 
 
 def vehicle_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the dashboard's metrics of each vehicle and day."""
-    return _store(spark, tables_dir, "vehicle_metrics", jobs.vehicle_metrics(spark, tables_dir), ["vehicle", "sensor"])
+    warehouse, days = _validated(spark, tables_dir)
+    pipeline.store_metrics(days, warehouse)
+    return warehouse.read("vehicle_metrics")
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,4 +111,4 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     vehicles, sensors = (read_feed_table(spark, tables_dir, x) for x in ("vehicle", "sensor"))
     days = folder_days(vehicles, sensors)
     run_day_groups(spark, vehicles, sensors, days, warehouse)
-    return warehouse.read("stage_row_counts", days).select("date", "stage", "n_rows")
+    return warehouse.row_counts(days)

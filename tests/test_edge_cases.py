@@ -203,3 +203,13 @@ def test_vehicle_record_checks(spark):
     assert not got["B"].gvw_ok and got["B"].axles_ok
     assert not got["C"].axle_count_ok
     assert not got["D"].complete and got["D"].wheels_ok
+
+
+def test_a_line_with_two_objects_is_no_record(spark):
+    from roadload.operators import parse
+
+    one = '{"bvrId": "a", "axles": [{"index": 1}, {"index": 2}], "laneId": "} , {"}'
+    texts = [one, f" {one}\t", f"{one},{one}", f"{one}, {one}", f"{one} {one}", f"{one}]", f"{one},", f"{one}x", "[1]", f"[{one}]"]
+    rows = [(f"raw/vehicle/2031-05-05/a{i}.json", i, x) for i, x in enumerate(texts)]
+    found = parse.quarantine_bad_lines({"vehicle": lines_df(spark, rows)}).collect()
+    assert sorted(r.line for r in found) == list(range(2, len(texts)))

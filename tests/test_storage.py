@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadload.plans import pipeline
 from roadload.plans.storage import read_days, replace_days
@@ -62,7 +63,7 @@ def test_daily_run_rerun_and_backfill(spark, scratch):
     first = pipeline.daily_vehicle_summary(spark, v, s, "2031-05-05", wh)
     assert sorted(r.bvrId for r in first.collect()) == ["A", "B"]
     assert [(r.feed, r.line, r.reason) for r in wh.read("quarantine").collect()] == [("vehicle", 3, "malformed")]
-    counts = {r.stage: r.n_rows for r in wh.read("stage_row_counts").collect()}
+    counts = {r.stage: r.n_rows for r in wh.row_counts().collect()}
     assert counts["vehicle_lines"] == 3 and counts["vehicle_flat"] == 32 and counts["vehicle_staged"] == 16
     # Both waveforms of a vehicle are equal on one serial, so one staged waveform each.
     assert counts["sensor_flat"] == 8 and counts["sensor_staged"] == 2 and counts["joined"] == 16 and counts["summary"] == 2
@@ -171,3 +172,47 @@ def test_a_days_run_reads_only_its_folder(spark, data_dir):
     lines = pipeline.select_days(read_table(spark, f"{data_dir}/sf0.001", "vehicle_feed"), "vehicle", ["2031-05-05"])
     plan = lines._jdf.queryExecution().executedPlan().toString()
     assert "StringStartsWith(path,raw/vehicle/2031-05-05/)" in plan
+
+
+def test_many_versions_are_read_from_few_files(spark, scratch, monkeypatch):
+    from roadload.plans import storage
+
+    monkeypatch.setattr(storage, "FOLD_AFTER", 3)
+    table, opened = f"{scratch}/t", []
+    for i in range(11):
+        day = f"2031-05-{5 + i % 3:02}"
+        replace_days(staged_sensor_rows(spark, day, [f"{i:03}"]), table, [day], ["num_axles", "serialNumber"])
+    read = storage._read_json
+    monkeypatch.setattr(storage, "_read_json", lambda spark, path: opened.append(path) or read(spark, path))
+    assert serials(spark, table) == ["008", "009", "010"]
+    assert len(opened) <= 3
+    replace_days(staged_sensor_rows(spark, "2031-05-09", ["x"]), table, ["2031-05-06", "2031-05-07"], ["num_axles"])
+    assert len(serials(spark, table)) == 1 and len(storage.replaced_folders(spark, table)) == 10
+
+
+@pytest.mark.parametrize("name", ["stage_vehicles", "stage_sensors", "validate_vehicles", "validate_sensors", "summarize_vehicles", "vehicle_metrics"])
+def test_stored_steps_equal_their_plans(spark, data_dir, name):
+    import os
+
+    from roadload import jobs, stored
+
+    folder = os.path.join(data_dir, "sf0.001")
+    found, expected = getattr(stored, name)(spark, folder), getattr(jobs, name)(spark, folder)
+    assert found.columns == expected.columns
+
+    def rows(df):
+        return sorted(str([round(x, 9) if isinstance(x, float) else x for x in r]) for r in df.collect())
+
+    assert rows(found) == rows(expected) != []
+
+
+def test_staging_stores_its_row_counts(spark, data_dir):
+    import os
+
+    from roadload import jobs, stored
+
+    folder = os.path.join(data_dir, "sf0.001")
+    warehouse, days = stored._staged(spark, folder, "vehicle", "sensor")
+    stages = [f"{x}_{y}" for x in ("vehicle", "sensor") for y in ("lines", "flat", "staged")]
+    expected = jobs.stage_row_counts(spark, folder).where(F.col("stage").isin(stages))
+    assert {tuple(r) for r in warehouse.row_counts(days).collect()} == {tuple(r) for r in expected.collect()}
