@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadload.llm.ordering import range_of, range_starts
+from roadload.llm.simhash import groups
+from roadload.llm.text import stored
 
 #: Samples in each doubling of the steps, and the steps of the first stretch.
 SAMPLES, FIRST = 32, 64
@@ -104,6 +106,44 @@ def likeness(a: Column, b: Column) -> Column:
     return alike(a, b)
 
 
+def band_keys(fingerprint: Column, bands: int = 16, width: int = 6) -> Column:
+    """Keys (array of strings) of which texts a few edits apart share at least one, nearly always.
+
+    Each key has ``width`` samples of one stretch of the walk, the same ones for all texts. Keys come from the last two
+    stretches that the text fills, as a near copy may end in the stretch before or after.
+    """
+    draw = np.random.default_rng(bands * 100 + width)
+    chosen = [sorted(draw.choice(SAMPLES, width, replace=False).tolist()) for _ in range(bands)]
+    last = F.greatest(F.length(fingerprint) / SAMPLES - 2, F.lit(0)).cast("int")
+
+    def key(stretch: Column, band: int) -> Column:
+        samples = [F.substring(fingerprint, stretch * SAMPLES + i + 1, F.lit(1)) for i in chosen[band]]
+        return F.concat(stretch.cast("string"), F.lit(f":{band}:"), *samples)
+
+    stretches = last, F.greatest(last - 1, F.lit(0))
+    return F.array_distinct(F.array(*[key(x, band) for x in stretches for band in range(bands)]))
+
+
+def near_copies(docs: DataFrame, least: float = 0.8, bands: int = 16, width: int = 6) -> DataFrame:
+    """(doc_id, fingerprint, component_id): the groups of documents whose fingerprints are alike by ``least`` or more.
+
+    Fingerprints that share a band key are compared, and links are followed to the smallest doc_id. Equal texts are one
+    fingerprint from the start, so only different texts are ever compared. Texts without characters, and nulls, are one
+    group. A null doc_id counts only if its group has no other.
+    """
+    prints = stored(docs.select("doc_id", edit_fingerprint(F.col("text")).alias("fingerprint")))
+    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    keyed = firsts.select(F.col("fingerprint").alias("a"), F.explode(band_keys(F.col("fingerprint"), bands, width)).alias("key"))
+    pairs = keyed.join(keyed.withColumnRenamed("a", "b"), "key").where("a < b").select("a", "b").distinct()
+    members = groups(pairs.where(likeness(F.col("a"), F.col("b")) >= least)).withColumnRenamed("node", "fingerprint")
+    linked = firsts.join(members, "fingerprint")
+    lowest = linked.groupBy("root").agg(F.min("first").alias("component_id"))
+    linked = linked.join(lowest, "root").select("fingerprint", "component_id")
+    whole = firsts.join(linked, "fingerprint", "left")
+    whole = whole.select("fingerprint", F.coalesce("component_id", "first").alias("component_id"))
+    return prints.join(whole, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
 def with_edited(docs: DataFrame, per_range: int = 8192) -> DataFrame:
     """Each document beside a known edit of it: (doc_id, n_chars, edited, fingerprint, edited_fingerprint, next_fingerprint).
 

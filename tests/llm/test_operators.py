@@ -284,6 +284,28 @@ def test_edited_texts_stay_alike(docs):
             assert near > 0.5 > other
 
 
+def test_near_copies_anywhere_in_the_table_are_found(spark):
+    draw = random.Random(12)
+    rows, families = [], 120
+    for i in range(families):  # four texts each, two of them a few edits apart from the first
+        text = prose(draw, "aa", draw.choice([12, 40, 200, 900]))
+        rows.append((i, text))
+        for n in (1, 2):
+            for _ in range(n * max(1, len(text) // 400)):
+                at = draw.randrange(len(text))
+                text = text[:at] + draw.choice(["", "x", "yz"]) + text[at + draw.randint(0, 1) :]
+            rows.append((i + n * families, text))
+        rows.append((i + 3 * families, text))
+    rows += [(None, rows[0][1]), (5000, None), (5001, "")]
+    found = edit_fingerprints.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    component = {x["doc_id"]: x["component_id"] for x in found if x["doc_id"] is not None}
+    prints = {i: edit_fingerprints.fingerprint_of(text or "") for i, text in rows if i is not None}
+    pairs = [(a, b) for a, b in itertools.combinations(prints, 2) if edit_fingerprints.likeness_of(prints[a], prints[b]) >= 0.8]
+    assert len(pairs) > 400 and np.mean([component[a] == component[b] for a, b in pairs]) >= 0.9
+    assert component[5001] == 5000 and all(a % families == i % families for i, a in component.items() if i < 5000)
+
+
 def test_an_insertion_changes_few_samples():
     draw = random.Random(6)
     alike = []
