@@ -16,7 +16,7 @@ from roadload import jobs
 from roadload.operators.parse import parse_feed
 from roadload.plans import pipeline
 from roadload.plans.pipeline import Warehouse, folder_days, run_day_groups
-from roadload.plans.storage import new_run_root
+from roadload.plans.storage import new_run_root, replace_days
 from roadload.sources.feeds import read_feed_table
 from roadload.sources.schemas import SENSOR_STAGE_DDL, VEHICLE_STAGE_DDL
 
@@ -48,11 +48,11 @@ def _staged(spark: SparkSession, tables_dir: str, *feeds: str) -> tuple[Warehous
 
 
 def _validated(spark: SparkSession, tables_dir: str) -> tuple[Warehouse, list[str]]:
-    """A warehouse with the valid tables of every day, and those days."""
+    """A warehouse with the valid tables of every day, one folder a day, and those days."""
     warehouse = Warehouse(spark, new_run_root(spark, "valid"))
     days = folder_days(*(read_feed_table(spark, tables_dir, x) for x in ("vehicle", "sensor")))
-    warehouse.replace("valid_vehicles", jobs.validate_vehicles(spark, tables_dir), days)
-    warehouse.replace("valid_sensors", jobs.validate_sensors(spark, tables_dir), days)
+    for table, valid in (("valid_vehicles", jobs.validate_vehicles), ("valid_sensors", jobs.validate_sensors)):
+        replace_days(valid(spark, tables_dir), warehouse.path(table), days, sort_by=["bvrId"])
     return warehouse, days
 
 
