@@ -37,27 +37,34 @@ def _slot(keys: np.ndarray) -> np.ndarray:
     return (keys * keys.dtype.type(0x9E3779B97F4A7C15 >> (64 - bits) | 1)) >> keys.dtype.type(bits - 16)
 
 
-def shorten(ids: np.ndarray, base: int, rounds: int = 3, least: int = 16) -> tuple[np.ndarray, np.ndarray]:
-    """(symbols, rules): each round replaces all pairs that occur ``least`` times or more, the most frequent first.
+def shorten(ids: np.ndarray, base: int, least: int = 16) -> tuple[np.ndarray, np.ndarray]:
+    """(symbols, rules): frequent pairs replaced by new symbols, until no pair occurs ``least`` times or more.
 
-    New symbols count up from ``base``, to 2^16 - 1 at most where the ids themselves fit. Pairs with the end id stay.
+    Each round replaces many pairs, the most frequent first. A pair that must wait, as one with the same hash or with more
+    occurrences goes first, has its turn in a later round. New symbols count up from ``base``. They have 16 bits where the
+    ids themselves do; if these run out while frequent pairs still make up half of the sequence, all symbols get 32 bits.
+    Pairs with the end id stay.
     """
     small = base < 1 << 16
-    most = (1 << 16) - base if small else 1 << 16
-    kind, symbols = (np.uint32, ids.astype(np.uint16)) if small else (np.uint64, ids.astype(np.uint32))
-    shift = kind(16 if small else 32)
-    rules = np.zeros((0, 2), np.uint32)
-    for left in range(rounds, 0, -1):
+    symbols, rules = ids.astype(np.uint16 if small else np.uint32), np.zeros((0, 2), np.uint32)
+    while True:
+        kind, bits = (np.uint32, 16) if small else (np.uint64, 32)
+        shift, room = kind(bits), (1 << bits) - base - len(rules)
         keys = symbols[:-1].astype(kind) << shift | symbols[1:]
         keys[(symbols[:-1] == END) | (symbols[1:] == END)] = 0
         ordered = np.sort(keys)
         first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(keys) else np.zeros(0, np.int64)
         times = np.diff(np.append(first, len(ordered)))
         often = np.flatnonzero((times >= least) & (ordered[first] > 0))
-        room = (most - len(rules)) // left if left > 1 else most - len(rules)
-        often = often[np.argsort(-times[often], kind="stable")[:room]]
         if not len(often):
-            break
+            return symbols, rules
+        if room == 0:
+            if not small or 2 * times[often].sum() < len(symbols):
+                return symbols, rules
+            small, symbols = False, symbols.astype(np.uint32)
+            continue
+        # a part of the room for each round, so that pairs of new symbols, and so long passages, get theirs
+        often = often[np.argsort(-times[often], kind="stable")[: min(1 << 14, -(-room // 4))]]
         chosen = ordered[first[often]]
         owner = np.zeros(1 << 16, np.int32)  # by hash; of pairs with the same hash the most frequent one goes first
         owner[_slot(chosen[::-1])] = np.arange(len(chosen), dtype=np.int32)[::-1]
@@ -71,14 +78,16 @@ def shorten(ids: np.ndarray, base: int, rounds: int = 3, least: int = 16) -> tup
         fresh = np.append(True, np.diff(at) > 1)  # in a run of overlapping pairs, take every other one
         run_start = np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))
         taken = (np.arange(len(at)) - run_start) % 2 == 0
-        at = at[taken]
-        symbols[at] = base + len(rules) + place[taken]
+        at, place = at[taken], place[taken]
+        used = np.flatnonzero(np.bincount(place, minlength=len(chosen)))  # overlaps may leave a pair none of its places
+        number = np.zeros(len(chosen), np.int64)
+        number[used] = np.arange(len(used))
+        symbols[at] = base + len(rules) + number[place]
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         symbols = symbols[keep]
-        pairs = np.stack([chosen >> shift, chosen & kind((1 << int(shift)) - 1)], 1)
+        pairs = np.stack([chosen[used] >> shift, chosen[used] & kind((1 << bits) - 1)], 1)
         rules = np.concatenate([rules, pairs.astype(np.uint32)])
-    return symbols, rules
 
 
 def expand(symbols: np.ndarray, base: int, rules: np.ndarray) -> np.ndarray:

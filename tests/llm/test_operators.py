@@ -342,10 +342,22 @@ def test_files_return_every_document(spark, docs, scratch):
 
 def test_grammars_shorten_repetitive_sequences():
     ids = np.tile(np.array([5, 6, 7, 5, 5, 5, 0, 9], np.uint32), 500)
-    for base in (100, 1 << 17):
-        symbols, rules = grammar_files.shorten(ids, base, rounds=5)
-        assert len(symbols) < len(ids) / 2
-        assert grammar_files.expand(symbols, base, rules).tolist() == ids.tolist()
+    passage = np.random.default_rng(3).integers(1, 90, 3000).astype(np.uint32)
+    copies = np.tile(np.append(passage, 0), 64)  # documents of the same 3,000 ids
+    for base in (100, 65_500, 1 << 17):
+        for whole, most in ((ids, len(ids) / 2), (copies, 64 * 12)):
+            symbols, rules = grammar_files.shorten(whole, base)
+            assert len(symbols) < most
+            assert grammar_files.expand(symbols, base, rules).tolist() == whole.tolist()
+            lengths = grammar_files.expansion_lengths(base, rules)
+            assert sum(lengths[symbols[symbols >= base].astype(np.int64) - base]) + (symbols < base).sum() == len(whole)
+
+
+def test_no_frequent_pair_remains():
+    draw = np.random.default_rng(5)
+    ids = np.minimum(draw.zipf(1.3, 60_000), 3000).astype(np.uint32)
+    symbols, _ = grammar_files.shorten(ids, 3001)
+    assert max(Counter(itertools.pairwise(symbols.tolist())).values()) < 16
 
 
 def defined_spans(text):
