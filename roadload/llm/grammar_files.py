@@ -51,7 +51,9 @@ def shorten(ids: np.ndarray, base: int, least: int = 16) -> tuple[np.ndarray, np
         kind, bits = (np.uint32, 16) if small else (np.uint64, 32)
         shift, room = kind(bits), (1 << bits) - base - len(rules)
         keys = symbols[:-1].astype(kind) << shift | symbols[1:]
-        keys[(symbols[:-1] == END) | (symbols[1:] == END)] = 0
+        ends = np.flatnonzero(symbols == END)
+        keys[ends[ends < len(keys)]] = 0
+        keys[ends[ends > 0] - 1] = 0
         ordered = np.sort(keys)
         first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(keys) else np.zeros(0, np.int64)
         times = np.diff(np.append(first, len(ordered)))
@@ -64,16 +66,16 @@ def shorten(ids: np.ndarray, base: int, least: int = 16) -> tuple[np.ndarray, np
             small, symbols = False, symbols.astype(np.uint32)
             continue
         # a part of the room for each round, so that pairs of new symbols, and so long passages, get theirs
-        often = often[np.argsort(-times[often], kind="stable")[: min(1 << 14, -(-room // 4))]]
+        often = often[np.argsort(-times[often], kind="stable")[: min(1 << 14, -(-room // 2))]]
         chosen = ordered[first[often]]
         owner = np.zeros(1 << 16, np.int32)  # by hash; of pairs with the same hash the most frequent one goes first
         owner[_slot(chosen[::-1])] = np.arange(len(chosen), dtype=np.int32)[::-1]
         chosen = chosen[np.unique(owner[_slot(chosen)])]
         owner[_slot(chosen)] = np.arange(len(chosen), dtype=np.int32)
-        held = np.zeros(1 << 16, kind)
+        held = np.ones(1 << 16, kind)  # 1 would be a pair with the end id, which no key is
         held[_slot(chosen)] = chosen
         slots = _slot(keys)
-        at = np.flatnonzero((held[slots] == keys) & (keys > 0))
+        at = np.flatnonzero(held[slots] == keys)
         place = owner[slots[at]]
         fresh = np.append(True, np.diff(at) > 1)  # in a run of overlapping pairs, take every other one
         run_start = np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))
