@@ -16,7 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadload.functions.columns import folder_day
-from roadload.operators import drift, explore, flatten, models, monitoring, parse, passages, pavement, quality, staging, summary, traffic
+from roadload.operators import (
+    drift,
+    explore,
+    faults,
+    flatten,
+    models,
+    monitoring,
+    parse,
+    passages,
+    pavement,
+    quality,
+    staging,
+    summary,
+    traffic,
+)
 from roadload.plans import pipeline
 from roadload.plans.storage import new_run_root
 from roadload.sources import exemplar
@@ -382,6 +396,11 @@ def notification_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.notification_counts(_distinct_lines(rows, ("notification_pos",)))
 
 
+def fault_combinations(spark: SparkSession, tables_dir: str, min_share: float = 0.001) -> DataFrame:
+    """Sensor faults that are reported together more often than by chance."""
+    return faults.fault_combinations(_records(spark, tables_dir, "sensor", with_digest=True), min_share)
+
+
 def _notifications_with_digest(records: DataFrame) -> DataFrame:
     """Notifications of sensor records with the line digest."""
     n = records.where("is_record").select(
