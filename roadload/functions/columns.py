@@ -122,6 +122,11 @@ def non_null_count(arr: Column | str) -> Column:
     return size_or_zero(F.filter(_col(arr), lambda x: x.isNotNull()))
 
 
+def inner_lists(lists: Column, part) -> Column:
+    """``part`` of every element, flattened; a null list counts as empty."""
+    return F.flatten(F.transform(F.coalesce(lists, F.array()), lambda x: F.coalesce(part(x), F.array())))
+
+
 def digest(value: Column | str = "value") -> Column:
     """A 256-bit content digest of a line, to treat identical lines as one."""
     return F.unhex(F.sha2(_col(value), 256))

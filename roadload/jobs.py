@@ -21,12 +21,14 @@ from roadload.operators import (
     explore,
     faults,
     flatten,
+    losses,
     models,
     monitoring,
     parse,
     passages,
     pavement,
     quality,
+    shapes,
     staging,
     summary,
     traffic,
@@ -35,7 +37,7 @@ from roadload.plans import pipeline
 from roadload.plans.storage import new_run_root
 from roadload.sources import exemplar
 from roadload.sources.feeds import read_feed_table, read_table, scan_day_files as _scan_day_files
-from roadload.sources.schemas import FEED_SCHEMAS, SENSOR_NOTICE_DDL, SENSOR_STAGE_DDL
+from roadload.sources.schemas import FEED_SCHEMAS, SENSOR_NOTICE_DDL, SENSOR_STAGE_DDL, VEHICLE_STAGE_DDL
 
 FIRST_DAY = "2031-05-05"
 LAST_DAY = "2031-05-18"
@@ -446,6 +448,16 @@ def calibrate_deflection_sensors(spark: SparkSession, tables_dir: str) -> DataFr
     return pavement.calibrate_deflection_sensors(_records(spark, tables_dir, "sensor", with_digest=True))
 
 
+def sensor_level_shifts(spark: SparkSession, tables_dir: str, min_wheels: int = 5) -> DataFrame:
+    """The day on which each deflection sensor began to read deeper or shallower than before."""
+    return pavement.sensor_level_shifts(_records(spark, tables_dir, "sensor", with_digest=True), min_wheels=min_wheels)
+
+
+def waveform_shapes(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """Deflection waveforms grouped by shape, to tell normal dips from flat, noisy or broken signals."""
+    return shapes.waveform_shapes(parse.parse_feed(_feed(spark, tables_dir, "sensor"), SENSOR_STAGE_DDL), k)
+
+
 def current_vehicle_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current record of each vehicle after all re-sends and corrections."""
     records = _records(spark, tables_dir, "vehicle", with_digest=True)
@@ -465,6 +477,12 @@ def unmatched_vehicle_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.unmatched_vehicle_ids(_records(spark, tables_dir, "vehicle"), _records(spark, tables_dir, "sensor"))
 
 
+def explain_missing_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every vehicle of a day, whether it reached the summary and, if not, what it was lost for."""
+    vehicles = parse.parse_feed(_feed(spark, tables_dir, "vehicle"), VEHICLE_STAGE_DDL)
+    return losses.explain_missing_vehicles(vehicles, parse.parse_feed(_feed(spark, tables_dir, "sensor"), SENSOR_STAGE_DDL))
+
+
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records filed in a day folder later than the day they were measured."""
     return monitoring.late_arrivals({f: _records(spark, tables_dir, f) for f in ("vehicle", "sensor")})

@@ -141,7 +141,7 @@ def waveform_text(data: Column | str) -> Column:
     return d.cast("string")
 
 
-def _channels(records: DataFrame, head: list, extra: tuple[str, ...] = ()) -> DataFrame:
+def channel_rows(records: DataFrame, head: list, extra: tuple[str, ...] = ()) -> DataFrame:
     """Explode axles, wheels, clusters and deflection channels below ``head`` columns."""
     df = records.select(*head, *extra, F.col("r.bvrId").alias("bvrId"), F.col("r.vehicleAxles").alias("_axles"))
     df = _explode(df, F.col("_axles"), "axle_pos", "_a")
@@ -168,7 +168,7 @@ def flatten_sensor_deflections(
     notes = F.col("r.notifications")
     if first_notification_only:
         notes = F.slice(notes, 1, 1)
-    df = _channels(
+    df = channel_rows(
         records.where("is_record"), ["path", "line", "date", notes.alias("_notes")], extra
     )
     df = _explode(df, F.col("_notes"), "notification_pos", "_m", keep_empty)
@@ -203,7 +203,7 @@ def waveform_extrema(records: DataFrame, *, extra: tuple[str, ...] = ()) -> Data
     No notification cross product: each deflection channel appears once per
     record line.
     """
-    df = _channels(records.where("is_record"), ["path", "line", "date"], extra)
+    df = channel_rows(records.where("is_record"), ["path", "line", "date"], extra)
     data = F.col("_h.data")
     return df.select(
         "path",

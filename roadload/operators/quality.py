@@ -84,11 +84,15 @@ def validate_vehicles(
     return candidates.join(complete, list(GROUP), "left_semi").select(*STAGED_VEHICLE_COLUMNS)
 
 
-def dip_passes(threshold: float = DEFLECTION_THRESHOLD, wheel_counts: Sequence[int] = WHEEL_COUNTS) -> Column:
+def dip_passes(
+    threshold: float = DEFLECTION_THRESHOLD,
+    wheel_counts: Sequence[int] = WHEEL_COUNTS,
+    def_neg: Column | str = "def_neg",
+    num_axles: Column | str = "num_axles",
+) -> Column:
     """The sensor validation predicate; a null minimum fails."""
-    return F.coalesce(
-        (F.col("def_neg") < F.lit(threshold)) & F.col("num_axles").isin(list(wheel_counts)), F.lit(False)
-    )
+    low, wheels = (F.col(x) if isinstance(x, str) else x for x in (def_neg, num_axles))
+    return F.coalesce((low < F.lit(threshold)) & wheels.isin(list(wheel_counts)), F.lit(False))
 
 
 def validate_sensors(
