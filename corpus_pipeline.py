@@ -29,9 +29,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     network = language.train_network(docs)
     if network is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_found", language.language(network, F.col("text")))
-    kept = found.filter((F.col("_found.lang_pred") != "und") & (F.col("_found.score") >= 0.3))
-    return kept.withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(docs.columns)
+    # The document is one column meanwhile, so that its own columns may have any names.
+    found = docs.select(F.struct("*").alias("doc"), language.language(network, F.col("text")).alias("found"))
+    kept = found.filter((F.col("found.lang_pred") != "und") & (F.col("found.score") >= 0.3))
+    lang = F.coalesce("doc.lang", "found.lang_pred").alias("lang")
+    return kept.select(*[lang if x == "lang" else F.col("doc")[x].alias(x) for x in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,11 +41,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Rows are told apart by a number of their own, as a doc_id may be repeated, with the same text or another.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
-    place = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", F.col("_row").alias("row"))
-    found = simhash.near_duplicates(rows.select(place.alias("doc_id"), "text"), width=3, most_bits=3)
-    copies = found.filter("doc_id.row != component_id.row").select(F.col("doc_id.row").alias("_row"))
-    return rows.join(copies, "_row", "left_anti").select(docs.columns)
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+    place = F.struct(F.col("doc.doc_id").isNull().alias("unknown"), "doc.doc_id", "row")
+    found = simhash.near_duplicates(rows.select(place.alias("doc_id"), "doc.text"), width=3, most_bits=3)
+    copies = found.filter("doc_id.row != component_id.row").select("doc_id.row")
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
