@@ -459,6 +459,16 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs, scratch):
     assert min(kept.values()) >= 0.97 * good and kept["packing"] <= 1.05 * good
 
 
+def test_stages_keep_the_values_of_columns_with_any_name(spark, docs, scratch):
+    names = ["_found", "found", "_row", "row", "doc", "a.b", "component_id"]
+    rows = labelled(docs)[0].withColumns({x: F.concat(F.lit(x), "doc_id") for x in names})
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.drop_near_duplicates):
+        found = stage(spark, rows, scratch)
+        assert found.columns == rows.columns
+        kept = found.select("doc_id", *[F.col(f"`{x}`") for x in names]).collect()
+        assert kept and all(x[i + 1] == f"{name}{x.doc_id}" for x in kept for i, name in enumerate(names) if x.doc_id is not None)
+
+
 def test_documents_stay_where_no_language_is_named(spark, scratch):
     rows = spark.createDataFrame([(1, "été", None, "s", 3), (2, "12 --", None, "s", 5), (3, None, None, "s", 0)], SCHEMA)
     assert [x["doc_id"] for x in corpus_pipeline.keep_known_languages(spark, rows, scratch).collect()] == [1]
