@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadload.llm.text import passes
-from roadload.llm.training import Adam, batches, frame_bytes, labelled_texts, windows
+from roadload.llm.training import Adam, batches, frame_bytes, self_labelled_texts, windows
 
 #: Bytes in a window (a power of two), widths of the filters, and filters of each width.
 LENGTH, WIDTHS, FILTERS = 256, (2, 3, 4), 8
@@ -95,7 +95,7 @@ def train_network(docs: DataFrame, most_rows: int = 3000, most_chars: int = 1000
 
     Rows without text or lang teach nothing; without any others there is no network.
     """
-    rows = labelled_texts(docs, docs.select("doc_id", F.col("lang").alias("label")), most_rows, most_chars)
+    rows = self_labelled_texts(docs, "lang", most_rows, most_chars)
     if rows.empty:
         return None
     labels, languages = pd.factorize(rows["label"], sort=True)

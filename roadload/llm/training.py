@@ -7,25 +7,49 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadload.llm.text import text_bytes
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, most_rows: int, most_chars: int) -> pd.DataFrame:
-    """``label`` and ``text`` of at most ``most_rows`` documents; of a text, a slice of at most ``most_chars``.
+def _sampled(rows: DataFrame, n: int, most_rows: int) -> DataFrame:
+    """The ``most_rows`` rows with the lowest hashes of doc_id, out of about ``n``: a rerun takes the same ones.
 
-    ``docs`` has (doc_id, text), ``labels`` (doc_id, label). Rows are those with the lowest hashes of doc_id, and a
-    longer text's slice lies where its hash says, so a rerun takes the same sample. Only the chosen labels, a bounded
-    number, are broadcast; no text is shuffled. Nulls are left out.
+    Only about twice as many rows as wanted are ever sorted.
     """
     order = F.xxhash64("doc_id", F.lit("sample"))
-    chosen = labels.select("doc_id", "label").dropna().orderBy(order, "doc_id", "label").limit(most_rows)
+    if n > 2 * most_rows:
+        rows = rows.filter(order < -(1 << 63) + (most_rows << 65) // n)
+    return rows.orderBy(order, *rows.columns).limit(most_rows)
+
+
+def _slice(most_chars: int) -> Column:
+    """``text``, or of a longer one the slice of so many characters that lies where the hash of doc_id says."""
     start = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(F.char_length("text") - most_chars + 1, F.lit(1))).cast("int")
+    return F.substring("text", start, F.lit(most_chars)).alias("text")
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, most_rows: int, most_chars: int) -> pd.DataFrame:
+    """``label`` and ``text`` of at most ``most_rows`` documents; of a text, a slice of at most ``most_chars``.
+
+    ``docs`` has (doc_id, text), ``labels`` (doc_id, label). Only the chosen labels, a bounded number, are broadcast; no
+    text is shuffled. Nulls are left out.
+    """
+    labels = labels.select("doc_id", "label").dropna()
+    chosen = _sampled(labels, labels.count(), most_rows)
     rows = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
-    found = rows.select("doc_id", "label", F.substring("text", start, F.lit(most_chars)).alias("text"))
-    return found.limit(most_rows).toPandas().sort_values(["doc_id", "text"]).reset_index(drop=True)
+    return _collected(rows.select("doc_id", "label", _slice(most_chars)).limit(most_rows))
+
+
+def self_labelled_texts(docs: DataFrame, label: str, most_rows: int, most_chars: int) -> pd.DataFrame:
+    """As ``labelled_texts``, with labels from a column of ``docs``: each row's text has that row's label."""
+    rows = docs.select("doc_id", F.col(label).alias("label"), _slice(most_chars)).dropna()
+    return _collected(_sampled(rows, docs.select(label).dropna().count(), most_rows))
+
+
+def _collected(rows: DataFrame) -> pd.DataFrame:
+    return rows.toPandas().sort_values(["doc_id", "text", "label"]).reset_index(drop=True)
 
 
 class Adam:

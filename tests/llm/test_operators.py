@@ -29,6 +29,7 @@ from roadload.llm import (
     personal_data,
     quality_rules,
     simhash,
+    training,
 )
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -77,6 +78,14 @@ def test_language_is_recognised_in_texts_not_learnt_from(docs):
     assert sum(x["found"]["lang_pred"] == x["lang"] for x in held) >= 0.97 * len(held)
 
 
+def test_rows_with_one_id_teach_their_own_language(spark):
+    rows = [(i // 2, f"text {i}", f"l{i % 2}", None, None) for i in range(60)] + [(9, "no label", None, None, None), (9, None, "l1", None, None)]
+    sample = training.self_labelled_texts(spark.createDataFrame(rows, SCHEMA), "lang", 1000, 100)
+    assert sorted(zip(sample["text"], sample["label"], strict=True)) == sorted((x[1], x[2]) for x in rows[:60])
+    few = training.self_labelled_texts(spark.createDataFrame(rows, SCHEMA), "lang", 10, 3)
+    assert len(few) == 10 and set(few["text"].str.len()) == {3}
+
+
 def test_without_labels_there_is_no_language(docs):
     network = language.train_network(docs.filter("lang is null"))
     assert network is None
