@@ -303,6 +303,11 @@ def hourly_lane_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.hourly_lane_flow(_records(spark, tables_dir, "vehicle"))
 
 
+def traffic_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles, speed and weight per station, lane, axle class and hour, with all totals over these."""
+    return traffic.traffic_totals(_records(spark, tables_dir, "vehicle"))
+
+
 def bridge_concurrent_load(spark: SparkSession, tables_dir: str, span_m: float = 200.0) -> DataFrame:
     """The heaviest traffic load on each station's bridge span at one moment of each day."""
     return passages.bridge_concurrent_load(_records(spark, tables_dir, "vehicle"), span_m)

@@ -63,6 +63,37 @@ def hourly_lane_flow(records: DataFrame) -> DataFrame:
     )
 
 
+TOTAL_BY = ("metrologicalId", "laneId", "axleCount", "hour_start")
+
+
+def traffic_totals(records: DataFrame) -> DataFrame:
+    """Vehicles, speed and weight per station, lane, axle class and hour, with the totals over every choice of these.
+
+    ``summed_over`` names the columns that a row is a total over; these are null in it. A null in another column stands
+    for vehicles that lack the value. Each vehicle counts once, in the hour it was measured in. Vehicles are summed into
+    the finest groups first, and only those groups are multiplied into the sixteen kinds of totals.
+    """
+    rows = _well_formed_vehicles(records).withColumn("bvrId", F.col("r.bvrId"))
+    fields = {
+        "metrologicalId": F.col("r.metrologicalId"),
+        "laneId": F.col("r.laneId"),
+        "axleCount": F.col("r.axleCount"),
+        "hour_start": iso_utc_hour(F.col("r.startTime")),
+        "speed": F.col("r.speed.value"),
+        "weight": F.col("r.weight.value"),
+    }
+    finest = first_record_per_vehicle(rows, ["bvrId"], fields).groupBy(*TOTAL_BY).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("speed").alias("speed"), F.count("speed").alias("n_speed"), F.sum("weight").alias("weight")
+    )
+    summed_over = F.array_compact(F.array(*[F.when(F.grouping(x) == 1, F.lit(x)) for x in TOTAL_BY]))
+    return finest.cube(*TOTAL_BY).agg(
+        summed_over.alias("summed_over"),
+        F.sum("n").alias("n_vehicles"),
+        kmh(F.try_divide(F.sum("speed"), F.sum("n_speed"))).alias("mean_speed_kmh"),
+        (F.sum("weight") / F.lit(1000.0)).alias("total_weight_t"),
+    )
+
+
 def approx_vehicles_per_station(records: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Estimated distinct vehicles per day and station, from HyperLogLog sketches of 2^``sketch_bits`` registers.
 

@@ -11,12 +11,14 @@ from collections.abc import Iterable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from roadload import jobs
+from roadload.operators import sketches
 from roadload.operators.parse import parse_feed
 from roadload.plans import pipeline
 from roadload.plans.pipeline import Warehouse, folder_days, run_day_groups
-from roadload.plans.storage import new_run_root, replace_days
+from roadload.plans.storage import new_run_root, read_days, replace_days
 from roadload.sources.feeds import read_feed_table
 from roadload.sources.schemas import SENSOR_STAGE_DDL, VEHICLE_STAGE_DDL
 
@@ -105,6 +107,18 @@ def vehicle_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.read("vehicle_metrics")
 
 
+def monthly_metric_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a small summary of each day's vehicle metrics, and return the months' quartiles from those alone.
+
+    A day that is run again replaces its own summary, so months stay right without reading their vehicles again.
+    """
+    table = f"{new_run_root(spark, 'metric_sketches')}/metric_sketches"
+    days = folder_days(*(read_feed_table(spark, tables_dir, x) for x in ("vehicle", "sensor")))
+    replace_days(sketches.daily_sketches(jobs.vehicle_metrics(spark, tables_dir)), table, days)
+    schema = StructType.fromDDL(sketches.SKETCH_SCHEMA)
+    return sketches.period_quantiles(read_days(spark, table, schema), "month")
+
+
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run every day and return the row counts that the runs stored as their steps ended."""
     warehouse = Warehouse(spark, new_run_root(spark, "row_counts"))
