@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadload.functions.columns import JSON_OPTIONS
+from roadload.functions.columns import JSON_OPTIONS, once
 from roadload.plans.storage import require_checkpoint_dir
 
 
@@ -162,25 +162,32 @@ def read_values(records: DataFrame, exemplars: DataFrame, schema_type: str) -> D
     if schema is None:
         raise ValueError(f"the exemplar {schema_type!r} is no JSON object")
     value = F.when(F.col("is_record"), F.try_parse_json("value"))
-    read = _read_as(value, schema)
-    return records.select(
-        "path", "line", "date", "is_record", F.when(F.col("is_record"), F.to_json(read)).alias("record"),
-        F.when(F.col("is_record"), _scalars(read, schema)).cast("long").alias("n_values"),
+    # A one-element generator keeps the reading from being repeated for each of its uses.
+    read = records.select("path", "line", "date", "is_record", F.explode(F.array(_read_as(value, schema))).alias("read"))
+    return read.select(
+        "path", "line", "date", "is_record", F.when(F.col("is_record"), F.to_json("read")).alias("record"),
+        F.when(F.col("is_record"), _scalars(F.col("read"), schema)).cast("long").alias("n_values"),
     )
 
 
 def _read_as(value: Column, kind: T.DataType) -> Column:
     """A variant as the given type; a value of another kind is null."""
     if isinstance(kind, T.StructType):
-        fields = [_read_as(F.try_variant_get(value, f"$['{x.name}']", "variant"), x.dataType).alias(x.name) for x in kind]
-        return F.when(F.schema_of_variant(value).startswith("OBJECT"), F.struct(*fields))
+        def read(found: Column) -> Column:
+            return F.when(found.isNotNull(), F.struct(*[_read_as(found[x.name], x.dataType).alias(x.name) for x in kind]))
+
+        return once(F.try_variant_get(value, "$", "map<string,variant>"), read)
     if isinstance(kind, T.ArrayType):
         return F.transform(F.try_variant_get(value, "$", "array<variant>"), lambda x: _read_as(x, kind.elementType))
-    found = F.schema_of_variant(value)
-    number = found.startswith("DECIMAL") | found.isin("BIGINT", "DOUBLE", "FLOAT")
-    fits = {"string": found == "STRING", "boolean": found == "BOOLEAN", "bigint": found == "BIGINT"}
     name = kind.simpleString()
-    return F.when(fits.get(name, number), F.try_variant_get(value, "$", name))
+
+    def fitting(value: Column) -> Column:
+        found = F.schema_of_variant(value)
+        number = found.startswith("DECIMAL") | found.isin("BIGINT", "DOUBLE", "FLOAT")
+        fits = {"string": found == "STRING", "boolean": found == "BOOLEAN", "bigint": found == "BIGINT"}
+        return F.when(fits.get(name, number), F.try_variant_get(value, "$", name))
+
+    return once(value, fitting)
 
 
 def _scalars(value: Column, kind: T.DataType) -> Column:
