@@ -2,83 +2,58 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A JSON string, and a number with a fraction or an exponent where a value can stand.
-_STRING = r'"(?:[^"\\]|\\.)*+"'
-_FRACTION = r"(?<=[\[:,\s])-?\d++(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)(?=\s*[,\]}])"
-
-
-def nesting_depth(text: Column) -> Column:
-    """How many objects and lists of a JSON text lie inside each other at most."""
-    brackets = F.regexp_replace(F.regexp_replace(text, _STRING, ""), r"[^\[\]{}]++", "")
-    steps = F.transform(F.split(brackets, ""), lambda x: F.when(x.isin("{", "["), 1).when(x.isin("}", "]"), -1).otherwise(0))
-    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
-
-    def step(at: Column, change: Column) -> Column:
-        now = at["now"] + change
-        return F.struct(now.alias("now"), F.greatest(at["most"], now).alias("most"))
-
-    return F.aggregate(steps, start, step, lambda at: at["most"])
+_KINDS = {int: "bigint", float: "double", bool: "boolean", str: "string"}
 
 
-def _kind(value: Column) -> Column:
-    """Kind of a scalar variant; null for objects, lists and nulls."""
-    found = F.schema_of_variant(value)
-    return (
-        F.when(found == "STRING", "string")
-        .when(found == "BOOLEAN", "boolean")
-        .when(found == "DECIMAL(1,1)", "double")  # every such number was written as 0.5
-        .when(found.startswith("DECIMAL") | found.isin("BIGINT", "DOUBLE"), "bigint")
-    )
+def places_of(document: str) -> Counter:
+    """How many scalars that are not null a JSON text has, by (place, kind)."""
+    found, rest = Counter(), [("", json.loads(document))]
+    while rest:
+        path, value = rest.pop()
+        if isinstance(value, dict):
+            rest += [(f"{path}.{name}" if path else name, x) for name, x in value.items()]
+        elif isinstance(value, list):
+            for kind, n in Counter(map(type, value)).items():  # long lists of numbers are counted at once
+                if kind in _KINDS:
+                    found[f"{path}[]", _KINDS[kind]] += n
+            rest += [(f"{path}[]", x) for x in value if isinstance(x, (dict, list))]
+        elif value is not None:
+            found[path, _KINDS[type(value)]] += 1
+    return found
 
 
-def _inside(item: Column) -> Column:
-    """The values directly inside an object or list; a scalar stays as it is, a null goes."""
+def _places(documents: Column) -> Column:
+    """``places_of`` each document, as a list of (field_path, kind, n)."""
 
-    def entry(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("path"), _kind(value).alias("kind"), value.alias("value"))
+    @F.arrow_udf("array<struct<field_path:string,kind:string,n:bigint>>")
+    def listed(batch: pa.Array) -> pa.Array:
+        # A key may hold half a character pair, which no text column can.
+        found = [
+            [{"field_path": path.encode(errors="replace").decode(), "kind": kind, "n": n} for (path, kind), n in places_of(x).items()]
+            for x in batch.to_pylist()
+        ]
+        return pa.array(found, pa.list_(pa.struct([("field_path", pa.string()), ("kind", pa.string()), ("n", pa.int64())])))
 
-    path, value, dot = item["path"], item["value"], F.when(item["path"] == "", "").otherwise(".")
-    fields = F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
-    elements = F.try_variant_get(value, "$", "array<variant>")
-    return (
-        F.when(item["kind"].isNotNull(), F.array(item))
-        .when(F.schema_of_variant(value).startswith("OBJECT"),
-              F.transform(fields, lambda x: entry(F.concat(path, dot, x["key"]), x["value"])))
-        .when(F.schema_of_variant(value).startswith("ARRAY"),
-              F.transform(elements, lambda x: entry(F.concat(path, F.lit("[]")), x)))
-        .otherwise(F.array().cast("array<struct<path:string,kind:string,value:variant>>"))
-    )
+    return listed(documents)
 
 
 def scalars_by_place(records: DataFrame) -> DataFrame:
     """Per place and kind of scalar in the records: ``n_values``, ``n_lines``, ``first_date`` and ``last_date``.
 
-    ``records`` are parsed lines. Their texts are first scanned for how deep they nest; then each line is unfolded
-    inside its own row, one level at a time, so that only a short list of places and counts is ever shuffled. A number
-    with a fraction or an exponent is a ``double`` however it is valued (``1.0``), any other a ``bigint``.
+    ``records`` are parsed lines. Each line is counted on its own, so that only short lists of places and counts are ever
+    shuffled. A number with a fraction or an exponent is a ``double`` however it is valued (``1.0``), any other a
+    ``bigint``.
     """
-    records = records.where("is_record")
-    depth = records.agg(F.max(nesting_depth(F.col("value")))).first()[0] or 0
-    document = F.try_parse_json(F.regexp_replace("value", _FRACTION, "0.5"))
-    found = F.array(F.struct(F.lit("").alias("path"), F.lit(None).cast("string").alias("kind"), document.alias("value")))
-    for _ in range(depth):
-        found = F.flatten(F.transform(found, _inside))
-    places = F.transform(F.filter(found, lambda x: x["kind"].isNotNull()), lambda x: F.struct(x["path"], x["kind"]))
-    # A one-element generator keeps the unfolding from being repeated for each of its uses.
-    lines = records.select("date", F.explode(F.array(places)).alias("places"))
-    counted = F.transform(
-        F.array_distinct("places"),
-        lambda p: F.struct(
-            p["path"].alias("field_path"),
-            p["kind"].alias("kind"),
-            F.size(F.filter("places", lambda x: x == p)).alias("n"),
-        ),
-    )
     return (
-        lines.select("date", F.explode(counted).alias("p"))
+        records.where("is_record")
+        .select("date", F.explode(_places(F.col("value"))).alias("p"))
         .groupBy("p.field_path", "p.kind")
         .agg(
             F.sum("p.n").alias("n_values"),

@@ -134,3 +134,11 @@ def test_gross_weight_spectrum(spark, folder, metrics):
         if m["average_GVW"] is not None:
             want[m["date"], m["axleCount"], math.floor(m["average_GVW"] / 1000) * 1000] += 1
     assert {tuple(r)[:3]: r[3] for r in jobs.gross_weight_spectrum(spark, folder).collect()} == want
+
+
+def test_places_of_counts_whole_lists():
+    found = drift.places_of('{"a": [1, 2.0, 1e3, null, true, "x", {"b": 1}, [4]], "c": null, "d": {"e": false}}')
+    assert dict(found) == {
+        ("a[]", "bigint"): 1, ("a[]", "double"): 2, ("a[]", "boolean"): 1, ("a[]", "string"): 1,
+        ("a[].b", "bigint"): 1, ("a[][]", "bigint"): 1, ("d.e", "boolean"): 1,
+    }
