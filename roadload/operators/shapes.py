@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadload.functions.columns import once
 from roadload.operators.explore import materialize
 from roadload.operators.flatten import channel_rows
 
@@ -19,22 +20,24 @@ POSITIONS = ("axle_pos", "wheel_pos", "cluster_pos", "channel_pos")
 
 def curve(samples: Column) -> Column:
     """The non-null samples read at evenly spaced places and scaled to a largest absolute value of 1; null without any."""
-    known = F.filter(samples, lambda x: x.isNotNull())
-    last = F.size(known) - 1
 
-    def read(i: Column) -> Column:
-        at = i * last / (PLACES - 1)
-        low = F.floor(at).cast("int")
-        here = F.get(known, low)
-        return here + (at - low) * (F.get(known, F.least(low + 1, last)) - here)
+    def read_all(known: Column) -> Column:
+        last = F.size(known) - 1
 
-    places = F.transform(F.sequence(F.lit(0), F.lit(PLACES - 1)), read)
-    return F.when(last >= 0, places)
+        def read(i: Column) -> Column:
+            at = i * last / (PLACES - 1)
+            low = F.floor(at).cast("int")
+            here = F.get(known, low)
+            return here + (at - low) * (F.get(known, F.least(low + 1, last)) - here)
+
+        return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.lit(PLACES - 1)), read))
+
+    return once(F.filter(samples, lambda x: x.isNotNull()), read_all)
 
 
 def _scaled(places: Column) -> Column:
     most = F.array_max(F.transform(places, F.abs))
-    return F.when(most > 0, F.transform(places, lambda x: x / most)).otherwise(places)
+    return once(most, lambda most: F.when(most > 0, F.transform(places, lambda x: x / most)).otherwise(places))
 
 
 def _nearest(curves: Column, centres: np.ndarray, means: np.ndarray | None = None) -> Column:

@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadload import jobs
 from roadload.operators import parse, pavement, shapes
@@ -189,3 +190,9 @@ def test_few_different_curves_each_have_a_group(spark, waves, k):
     sizes = Counter(r.shape for r in found if r.shape is not None)
     assert len(sizes) == min(k, len({plain_curve(x) for x in waves} - {None}))
     assert shapes.waveform_shapes(parse.parse_feed(feed.where("false"), FEED_SCHEMAS["sensor"]), k).count() == 0
+
+
+def test_a_waveform_is_filtered_once_for_all_places(spark):
+    read = spark.createDataFrame([([3.0, None, 1.0],)], "samples array<double>").select(shapes.curve(F.col("samples")).alias("c"))
+    assert read._jdf.queryExecution().optimizedPlan().toString().count("filter(") <= 1
+    assert read.first().c[0] == 3.0 and read.first().c[-1] == 1.0
