@@ -216,3 +216,14 @@ def test_staging_stores_its_row_counts(spark, data_dir):
     stages = [f"{x}_{y}" for x in ("vehicle", "sensor") for y in ("lines", "flat", "staged")]
     expected = jobs.stage_row_counts(spark, folder).where(F.col("stage").isin(stages))
     assert {tuple(r) for r in warehouse.row_counts(days).collect()} == {tuple(r) for r in expected.collect()}
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, scratch):
+    rows = spark.range(0, 200_000, 1, 8).selectExpr("date'2031-05-05' as date", "sha2(string(id), 256) as bvrId")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        replace_days(rows, f"{scratch}/t", ["2031-05-05"], sort_by=["bvrId"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    stored = read_days(spark, f"{scratch}/t", rows.schema)
+    assert stored.count() == 200_000 and len(stored.inputFiles()) > 1
