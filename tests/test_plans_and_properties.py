@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roadload import jobs
 from roadload.operators import quality, staging, summary
 from roadload.sources.feeds import read_feed_table
+from roadload.streaming import silence
 
 
 def _key(r):
@@ -85,6 +86,17 @@ def test_each_feed_is_parsed_once_and_scans_are_pruned(spark, folder):
     assert "ReadSchema: struct<path:string,value:string>" in formatted
 
 
+def test_a_line_is_checked_for_being_a_record_once(spark, folder):
+    vehicles, sensors = (read_feed_table(spark, folder, x) for x in ("vehicle", "sensor"))
+    for df, feeds in (
+        (staging.stage_vehicles(vehicles), 1),
+        (staging.stage_sensors(sensors), 1),
+        (silence.signs_of_life(vehicles.unionByName(sensors), 12.0), 2),
+    ):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("lengthOfJsonArray") == feeds  # the dearest part of the check reads the line's text again
+
+
 def test_top_k_limits_rows_before_the_shuffle(spark, folder):
     plan = jobs.heaviest_vehicles_per_day(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
