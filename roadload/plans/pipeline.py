@@ -90,6 +90,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._listed: dict[tuple[str, ...], DataFrame] = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -98,10 +99,18 @@ class Warehouse:
         schema, _ = TABLES[table]
         return read_days(self.spark, self.path(table), schema, days)
 
+    def stored(self, table: str, days: Iterable[str]) -> DataFrame:
+        """``read`` for the steps of one run: the table's many folders are listed once for all steps, until it is replaced here."""
+        key = (table, *days)
+        if key not in self._listed:
+            self._listed[key] = self.read(table, days)
+        return self._listed[key]
+
     def replace(self, table: str, df: DataFrame, days: Iterable[str]) -> None:
         schema, parts = TABLES[table]
         order = ("bvrId",) if "bvrId" in schema.fieldNames() else ()
         replace_days(df.select(*schema.fieldNames()), self.path(table), days, parts, order)
+        self._listed = {key: rows for key, rows in self._listed.items() if key[0] != table}
 
     def count(self, step: str, days: Iterable[str], **counts: DataFrame) -> None:
         """Store the step's row counts; each of ``counts`` is (date, n), and days without rows count 0."""
@@ -175,7 +184,7 @@ def store_staged_vehicles(records: DataFrame, days: list[str], warehouse: Wareho
         days,
         vehicle_lines=monitoring.count_by_day(records),
         vehicle_flat=monitoring.flat_vehicle_count(records),
-        vehicle_staged=monitoring.count_by_day(warehouse.read("staged_vehicles", days)),
+        vehicle_staged=monitoring.count_by_day(warehouse.stored("staged_vehicles", days)),
     )
 
 
@@ -187,27 +196,27 @@ def store_staged_sensors(records: DataFrame, days: list[str], warehouse: Warehou
         days,
         sensor_lines=monitoring.count_by_day(records),
         sensor_flat=monitoring.flat_sensor_count(records),
-        sensor_staged=monitoring.count_by_day(warehouse.read("staged_sensors", days)),
+        sensor_staged=monitoring.count_by_day(warehouse.stored("staged_sensors", days)),
     )
 
 
 def store_valid_vehicles(days: list[str], warehouse: Warehouse) -> None:
     """Keep the fully measured vehicles of the stored staged days."""
     # Reading stored rows twice is cheap, so the skew-proof count-and-semi-join plan is used.
-    valid = quality.validate_vehicles(warehouse.read("staged_vehicles", days), by="join")
+    valid = quality.validate_vehicles(warehouse.stored("staged_vehicles", days), by="join")
     warehouse.replace("valid_vehicles", valid, days)
-    warehouse.count("vehicle_validation", days, vehicle_valid=monitoring.count_by_day(warehouse.read("valid_vehicles", days)))
+    warehouse.count("vehicle_validation", days, vehicle_valid=monitoring.count_by_day(warehouse.stored("valid_vehicles", days)))
 
 
 def store_valid_sensors(days: list[str], warehouse: Warehouse) -> None:
     """Keep the waveforms with a real dip of the stored staged days."""
-    warehouse.replace("valid_sensors", quality.validate_sensors(warehouse.read("staged_sensors", days)), days)
-    warehouse.count("sensor_validation", days, sensor_valid=monitoring.count_by_day(warehouse.read("valid_sensors", days)))
+    warehouse.replace("valid_sensors", quality.validate_sensors(warehouse.stored("staged_sensors", days)), days)
+    warehouse.count("sensor_validation", days, sensor_valid=monitoring.count_by_day(warehouse.stored("valid_sensors", days)))
 
 
 def store_summary(days: list[str], warehouse: Warehouse) -> None:
     """Join the stored valid tables of the days into one row per vehicle."""
-    valid_v, valid_s = (warehouse.read(x, days) for x in ("valid_vehicles", "valid_sensors"))
+    valid_v, valid_s = (warehouse.stored(x, days) for x in ("valid_vehicles", "valid_sensors"))
     warehouse.replace("summary", summary.summarize_vehicles(valid_v, valid_s), days)
     summaries = monitoring.count_by_day(warehouse.read("summary", days))
     warehouse.count("summary", days, joined=monitoring.joined_count(valid_v, valid_s), summary=summaries)
@@ -215,7 +224,7 @@ def store_summary(days: list[str], warehouse: Warehouse) -> None:
 
 def store_metrics(days: list[str], warehouse: Warehouse) -> None:
     """Work out the dashboard's metrics from the stored valid tables of the days."""
-    valid_v, valid_s = (warehouse.read(x, days) for x in ("valid_vehicles", "valid_sensors"))
+    valid_v, valid_s = (warehouse.stored(x, days) for x in ("valid_vehicles", "valid_sensors"))
     warehouse.replace("vehicle_metrics", summary.vehicle_metrics(valid_v, valid_s), days)
 
 

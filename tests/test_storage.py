@@ -227,3 +227,18 @@ def test_a_large_day_is_written_by_several_tasks(spark, scratch):
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     stored = read_days(spark, f"{scratch}/t", rows.schema)
     assert stored.count() == 200_000 and len(stored.inputFiles()) > 1
+
+
+def test_a_run_lists_each_stored_table_once(spark, scratch, monkeypatch):
+    lines = lines_df(spark, [("raw/vehicle/2031-05-05/a.json", 1, vehicle("A", [[[500.0, 501.0], [502.0, 503.0]]]))])
+    waves = lines_df(spark, [("raw/sensor/2031-05-05/a.json", 1, sensor("A", [[[[0.01, -0.05]]]]))])
+    listed = []
+    monkeypatch.setattr(pipeline, "read_days", lambda s, table, *rest: listed.append(table.rpartition("/")[2]) or read_days(s, table, *rest))
+    warehouse = pipeline.Warehouse(spark, scratch)
+    for _ in range(2):  # the second run reads its own rows, not those of the first
+        listed.clear()
+        assert pipeline.run_days(spark, lines, waves, ["2031-05-05"], warehouse).count() == 1
+        assert [listed.count(x) for x in ("staged_vehicles", "staged_sensors", "valid_vehicles", "valid_sensors")] == [1, 1, 1, 1]
+        lines = lines.withColumn("value", F.regexp_replace("value", '"bvrId": "A"', '"bvrId": "B"'))
+        waves = waves.withColumn("value", F.regexp_replace("value", '"bvrId": "A"', '"bvrId": "B"'))
+    assert [r.bvrId for r in warehouse.read("summary").collect()] == ["B"]
