@@ -213,3 +213,12 @@ def test_a_line_with_two_objects_is_no_record(spark):
     rows = [(f"raw/vehicle/2031-05-05/a{i}.json", i, x) for i, x in enumerate(texts)]
     found = parse.quarantine_bad_lines({"vehicle": lines_df(spark, rows)}).collect()
     assert sorted(r.line for r in found) == list(range(2, len(texts)))
+
+
+def test_white_space_around_a_record_does_not_matter_but_other_text_does(spark):
+    # Made-up lines: one record in white space, then with text around it that JSON does not allow (form feeds too).
+    good = ['{"id": "a"}', ' \t{"id": "a"}', '{"id": "a"} \t\r', ' {"id": "a"} ']
+    bad = ['{"id": "a"}\f\v', '{"id": "a"} x', 'x {"id": "a"}', '{"id": "a"}{"id": "b"}', '{"id": "a"},{"id": "b"} ', '[{"id": "a"}]', "}", "{", "", " "]
+    lines = lines_df(spark, [("raw/vehicle/2031-05-05/a.json", i + 1, x) for i, x in enumerate([*good, *bad])])
+    found = parse.parse_feed(lines, "id STRING").orderBy("line").select("is_record").collect()
+    assert [bool(r.is_record) for r in found] == [True] * len(good) + [False] * len(bad)
